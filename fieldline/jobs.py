@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from fieldline import session
 from fieldline.functions import instants
 from fieldline.operators import analytics, ingest, operations, reports, rollups
+from fieldline.plans import ingest_run as ingest_plan
+from fieldline.plans import storage
+from fieldline.plans.warehouse import Warehouse
+from fieldline.plans.warehouse import staged as warehouse_staged
 from fieldline.sources import feeds
 from fieldline.sources.tables import Tables
 
@@ -383,3 +387,82 @@ def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: occurrences, distinct, stored, new and conflicting entries."""
     t = _tables(spark, tables_dir)
     return ingest.feed_overlap(feeds.feed_scan(t.feed_docs), _known_channels(t), t.readings)
+
+
+# ---------------------------------------------------------------------------
+# Jobs that write: each works on a fresh warehouse in the shared folder,
+# loaded from the given tables, and returns what the operation produced.
+# ---------------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, tables_dir: str, names) -> Warehouse:
+    session.prepare(spark)
+    store = Warehouse(spark, session.fresh_dir(spark, "warehouse"))
+    return store.import_tables(tables_dir, names)
+
+
+def append_quality(spark: SparkSession, tables_dir: str, check_date: str = "2026-12-31 00:00:00") -> DataFrame:
+    """The quality log after appending the day's checks (replay-safe)."""
+    store = _warehouse(spark, tables_dir, ["channels", "readings", "quality"])
+    checks = analytics.data_quality(store.read("channels"), store.read("readings"), check_date)
+    batch = "quality-" + instants.to_datetime(check_date).strftime("%Y%m%dT%H%M%S")
+    return storage.append_quality(store, checks, batch)
+
+
+def merge_rollups(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The rollups table after merging the recent hourly and daily rollups."""
+    store = _warehouse(spark, tables_dir, ["readings", "rollups"])
+    readings = store.read("readings")
+    grids = rollups.recent_grids(as_of)
+    fresh = rollups.recent_rollup(readings, "HOURLY", as_of).unionByName(rollups.recent_rollup(readings, "DAILY", as_of))
+    return storage.merge_into_rollups(store, fresh, grids)
+
+
+def backfill_rollups(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The rollups table after rebuilding all calendar rollups of the history."""
+    store = _warehouse(spark, tables_dir, ["readings", "rollups"])
+    return storage.backfill_rollups(store, as_of)
+
+
+def late_data_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly and daily rollups of exactly the periods the landed entries
+    touch, recomputed with the new readings and merged into the table."""
+    t = _tables(spark, tables_dir)
+    store = _warehouse(spark, tables_dir, ["readings", "rollups"])
+    known = _known_channels(t)
+    scanned = warehouse_staged(feeds.feed_scan(t.feed_docs))
+    readings = store.read("readings")
+    new_rows = ingest.append_readings(scanned, known, readings)
+    touched = ingest.valid_entries(scanned, known).select("channel_id", "created_at")
+    fresh = warehouse_staged(rollups.touched_rollups(readings.unionByName(new_rows), touched))
+    storage.merge_touched_rollups(store, fresh)
+    return fresh
+
+
+def table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings stored partitioned by date and scanned back unchanged."""
+    readings = _tables(spark, tables_dir).readings
+    path = session.fresh_dir(spark, "readings-roundtrip")
+    storage.write_readings(readings, path)
+    return storage.read_readings(spark, path)
+
+
+def archive_readings(
+    spark: SparkSession, tables_dir: str, as_of: str = AS_OF, retention_days: int | None = None
+) -> DataFrame:
+    """Every reading once, flagged when moved to the archive. Retention is
+    one calendar year unless ``retention_days`` is given (e.g. 90)."""
+    store = _warehouse(spark, tables_dir, ["readings"])
+    if retention_days is None:
+        cutoff = instants.minus_months(as_of, 12)
+    else:
+        cutoff = instants.from_micros(instants.micros(as_of) - retention_days * instants.DAY_US)
+    return storage.archive_readings(store, cutoff, batch_id="archive")
+
+
+def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process the landed poll window end to end; returns one row per run
+    and channel polled for a feed."""
+    t = _tables(spark, tables_dir)
+    store = _warehouse(spark, tables_dir, ["channels", "readings", "rollups", "quality", "run_log"])
+    return ingest_plan.run_ingest(store, t.poll_targets, t.channel_docs, t.feed_docs)
