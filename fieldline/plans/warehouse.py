@@ -88,10 +88,13 @@ class Warehouse:
         return df.select([f.name for f in schema.fields])
 
     def read_with_layout(self, name: str) -> DataFrame:
+        """The table with its partition columns, for partition pruning."""
         schema = SCHEMAS[name]
         names = {f.name for f in schema.fields}
         extra = [T.StructField(n, t) for n, _, t in LAYOUT.get(name, []) if n not in names]
         full = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields] + extra)
+        if not self.exists(name):
+            return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path(name))
 
     def _laid_out(self, name: str, df: DataFrame, batch_id: str | None) -> tuple[DataFrame, list[str]]:
