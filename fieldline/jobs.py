@@ -466,3 +466,20 @@ def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     store = _warehouse(spark, tables_dir, ["channels", "readings", "rollups", "quality", "run_log"])
     return ingest_plan.run_ingest(store, t.poll_targets, t.channel_docs, t.feed_docs)
+
+
+def sql_surface(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Registers the SQL views and table functions, then runs one query
+    through them: field-1 anomalies of the 30 days before ``as_of`` joined
+    to the health view, as an analyst would from SQL."""
+    from fieldline.plans import sql_surface as surface
+
+    surface.register(spark, tables_dir, as_of)
+    return spark.sql(
+        """
+        SELECT a.*, h.health_status
+        FROM detect_anomalies(1, 3.0, 30, CAST(:as_of AS TIMESTAMP)) a
+        LEFT JOIN channel_health h ON h.channel_id = a.channel_id
+        """,
+        args={"as_of": instants.to_datetime(as_of).isoformat(sep=" ")},
+    )
