@@ -49,16 +49,16 @@ SCHEMAS = {**schemas.TABLES, "archive": schemas.READINGS, "quarantine": QUARANTI
 
 # Partition columns of each table, with how they are derived and typed.
 LAYOUT = {
-    "readings": [("reading_date", F.to_date("created_at"), T.DateType())],
-    "archive": [("reading_date", F.to_date("created_at"), T.DateType())],
+    "readings": [("reading_date", lambda: F.to_date("created_at"), T.DateType())],
+    "archive": [("reading_date", lambda: F.to_date("created_at"), T.DateType())],
     "rollups": [
-        ("aggregation_type", F.col("aggregation_type"), T.StringType()),
-        ("period_date", F.to_date("period_start"), T.DateType()),
+        ("aggregation_type", lambda: F.col("aggregation_type"), T.StringType()),
+        ("period_date", lambda: F.to_date("period_start"), T.DateType()),
     ],
     "quality": [("batch_id", None, T.StringType())],
     "quarantine": [("batch_id", None, T.StringType())],
     "rejected_channels": [("batch_id", None, T.StringType())],
-    "run_log": [("run_id", F.col("run_id"), T.LongType())],
+    "run_log": [("run_id", lambda: F.col("run_id"), T.LongType())],
 }
 
 
@@ -101,11 +101,13 @@ class Warehouse:
         cols = [f.name for f in SCHEMAS[name].fields]
         out = df.select(*cols)
         parts = []
-        for col, expr, dtype in LAYOUT.get(name, []):
-            if expr is None:
+        for col, make, dtype in LAYOUT.get(name, []):
+            if make is None:
                 if batch_id is None:
                     raise ValueError(f"table {name} is written per batch; give a batch_id")
                 expr = F.lit(str(batch_id))
+            else:
+                expr = make()
             if col not in cols:
                 out = out.withColumn(col, expr.cast(dtype))
             parts.append(col)
