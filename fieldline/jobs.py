@@ -359,10 +359,16 @@ def reject_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.reject_readings(feeds.feed_scan(t.feed_docs), _known_channels(t))
 
 
+def _scanned(t: Tables) -> DataFrame:
+    """The landed feed entries, decoded once and kept in the checkpoint
+    folder, for jobs that read them more than once."""
+    return warehouse_staged(feeds.feed_scan(t.feed_docs))
+
+
 def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New readings of the landed feeds, first write wins."""
     t = _tables(spark, tables_dir)
-    return ingest.append_readings(feeds.feed_scan(t.feed_docs), _known_channels(t), t.readings)
+    return ingest.append_readings(_scanned(t), _known_channels(t), t.readings)
 
 
 def channel_info_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,7 +392,7 @@ def changed_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: occurrences, distinct, stored, new and conflicting entries."""
     t = _tables(spark, tables_dir)
-    return ingest.feed_overlap(feeds.feed_scan(t.feed_docs), _known_channels(t), t.readings)
+    return ingest.feed_overlap(_scanned(t), _known_channels(t), t.readings)
 
 
 # ---------------------------------------------------------------------------
@@ -430,7 +436,7 @@ def late_data_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     store = _warehouse(spark, tables_dir, ["readings", "rollups"])
     known = _known_channels(t)
-    scanned = warehouse_staged(feeds.feed_scan(t.feed_docs))
+    scanned = _scanned(t)
     readings = store.read("readings")
     new_rows = ingest.append_readings(scanned, known, readings)
     touched = ingest.valid_entries(scanned, known).select("channel_id", "created_at")

@@ -45,16 +45,25 @@ def _is_json_null(body: Column) -> Column:
 
 
 def _decoded(feed_docs: DataFrame) -> DataFrame:
+    """Each document with its entries (the ``feeds`` list, or the bare entry
+    of a last-entry document) and the reason it is unreadable, if any. The
+    body is decoded once, in one projection."""
     body = F.col("body")
-    doc = F.from_json(body, FEED_BODY, _JSON_OPTIONS)
+    decoded = feed_docs.select("*", F.from_json(body, FEED_BODY, _JSON_OPTIONS).alias("_doc"))
+    doc = F.col("_doc")
+    bare = F.array(F.struct(*[doc[k].alias(k) for k in schemas.ENTRY_TEXT_KEYS]))
+    is_last = F.col("kind") == "last"
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
         .when(body.isNull() | (F.trim(body) == ""), F.lit("empty_body"))
-        .when((F.col("kind") == "last") & _is_json_null(body), F.lit(None))
-        .when(F.col("_doc").isNull() | F.col("_doc._corrupt").isNotNull(), F.lit("invalid_json"))
-        .when((F.col("kind") != "last") & F.col("_doc.feeds").isNull(), F.lit("no_feeds_array"))
+        .when(is_last & _is_json_null(body), F.lit(None))
+        .when(doc.isNull() | doc["_corrupt"].isNotNull(), F.lit("invalid_json"))
+        .when(~is_last & doc["feeds"].isNull(), F.lit("no_feeds_array"))
+    )
+    entries = F.when(is_last & ~_is_json_null(body), bare).when(~is_last, doc["feeds"])
+    return decoded.select(
+        "doc_id", "channel_id", "kind", "polled_at", reason.alias("_reason"), entries.alias("_entries")
     )
-    return feed_docs.withColumn("_doc", doc).withColumn("_reason", reason)
 
 
 def feed_scan(feed_docs: DataFrame) -> DataFrame:
@@ -63,21 +72,19 @@ def feed_scan(feed_docs: DataFrame) -> DataFrame:
     Feed and field documents give one row per element of ``feeds`` with its
     0-based position; a last-entry document gives its entry at position 0,
     or nothing when its body is JSON null. Entry values are raw strings.
-    Repeated entries are all kept.
+    Repeated entries are all kept. A batch of few, large documents is first
+    spread over the cluster's cores, since decoding is the costly step.
     """
-    docs = _decoded(feed_docs).filter(F.col("_reason").isNull() & (F.col("http_status") == 200))
-    listed = docs.filter(F.col("kind") != "last").select(
-        "doc_id", "channel_id", "kind", "polled_at", F.posexplode("_doc.feeds").alias("pos", "_e")
-    )
-    bare = docs.filter((F.col("kind") == "last") & ~_is_json_null(F.col("body"))).select(
-        "doc_id",
-        "channel_id",
-        "kind",
-        "polled_at",
-        F.lit(0).alias("pos"),
-        F.struct(*[F.col(f"_doc.{k}").alias(k) for k in schemas.ENTRY_TEXT_KEYS]).alias("_e"),
+    docs = _spread(feed_docs)
+    valid = _decoded(docs).select(
+        "doc_id", "channel_id", "kind", "polled_at",
+        F.when(F.col("_reason").isNull(), F.col("_entries")).alias("_entries"),
     )
-    entries = listed.unionByName(bare)
+    # The outer form keeps Spark from inferring a filter on the array that
+    # it would push below the decode and evaluate with its own decoding.
+    entries = valid.select(
+        "doc_id", "channel_id", "kind", "polled_at", F.posexplode_outer("_entries").alias("pos", "_e")
+    ).filter(F.col("pos").isNotNull())
     return entries.select(
         "doc_id",
         "pos",
@@ -88,6 +95,16 @@ def feed_scan(feed_docs: DataFrame) -> DataFrame:
     )
 
 
+def _spread(docs: DataFrame) -> DataFrame:
+    """Round-robin the documents over the default parallelism when the scan
+    yields fewer partitions than that (a few large landed files); a large
+    input is left as it is read."""
+    parallelism = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < parallelism:
+        return docs.repartition(parallelism)
+    return docs
+
+
 def feed_quarantine(feed_docs: DataFrame) -> DataFrame:
     """Unreadable documents with a reason: a non-200 status, an empty body,
     invalid JSON, or a feed without a ``feeds`` array."""
@@ -100,16 +117,21 @@ def channel_info_scan(channel_docs: DataFrame) -> DataFrame:
     """Typed channel metadata of every 200 response whose body is a JSON
     object. The channel id is the requested one, not the body's."""
     doc = F.from_json(F.col("body"), CHANNEL_BODY, _JSON_OPTIONS)
-    rows = channel_docs.filter((F.col("http_status") == 200) & F.col("body").isNotNull()).withColumn("_d", doc)
-    rows = rows.filter(F.col("_d").isNotNull() & F.col("_d._corrupt").isNull())
+    decoded = channel_docs.select("doc_id", "channel_id", "polled_at", "http_status", doc.alias("_d"))
+    ok = (F.col("http_status") == 200) & F.col("_d").isNotNull() & F.col("_d._corrupt").isNull()
+    # Exploding a one-element array of the valid document keeps the
+    # validity filter above the decode, which is then evaluated once.
+    rows = decoded.select(
+        "doc_id", "channel_id", "polled_at", F.explode_outer(F.when(ok, F.array(F.col("_d")))).alias("_v")
+    ).filter(F.col("_v").isNotNull())
     return rows.select(
         "doc_id",
         "channel_id",
         "polled_at",
-        F.col("_d.name").alias("channel_name"),
-        F.col("_d.description").alias("description"),
-        parsing.lenient_decimal(F.col("_d.latitude"), "decimal(10,8)").alias("latitude"),
-        parsing.lenient_decimal(F.col("_d.longitude"), "decimal(11,8)").alias("longitude"),
-        *[F.col(f"_d.field{n}").alias(f"field{n}_name") for n in range(1, 9)],
-        parsing.integer_id(F.col("_d.last_entry_id")).alias("last_entry_id"),
+        F.col("_v.name").alias("channel_name"),
+        F.col("_v.description").alias("description"),
+        parsing.lenient_decimal(F.col("_v.latitude"), "decimal(10,8)").alias("latitude"),
+        parsing.lenient_decimal(F.col("_v.longitude"), "decimal(11,8)").alias("longitude"),
+        *[F.col(f"_v.field{n}").alias(f"field{n}_name") for n in range(1, 9)],
+        parsing.integer_id(F.col("_v.last_entry_id")).alias("last_entry_id"),
     )
