@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldline import schemas
-from fieldline.functions import instants, periods, stats
+from fieldline.functions import instants, joins, periods, stats
 
 # Weights of the quality score, in points per share of readings.
 MISSING_WEIGHT = 30
@@ -53,9 +53,11 @@ def detect_anomalies(
     population = readings.filter(
         (F.col("created_at") >= _since(as_of, lookback_days)) & c.isNotNull()
     ).select("channel_id", "entry_id", "created_at", c.alias("value"))
-    figures = population.groupBy("channel_id").agg(
-        stats.exact_avg(F.col("value")).alias("mean"),
-        stats.rounded_stddev(F.col("value")).alias("stddev"),
+    figures = joins.bounded(
+        population.groupBy("channel_id").agg(
+            stats.exact_avg(F.col("value")).alias("mean"),
+            stats.rounded_stddev(F.col("value")).alias("stddev"),
+        )
     )
     threshold = F.lit(Decimal(repr(float(k))))
     deviation = F.abs(F.col("value") - F.col("mean"))
@@ -93,6 +95,22 @@ def _day_counts(readings: DataFrame, days: DataFrame | None, day_col: Column) ->
     )
 
 
+def _on_days(ts: Column, dates) -> Column:
+    """``ts`` falls on one of the UTC ``dates``, as half-open instant ranges
+    (contiguous days merged) that Parquet scans can use to skip data."""
+    days = sorted({instants.micros(d) for d in dates})
+    ranges: list[list[int]] = []
+    for us in days:
+        if ranges and ranges[-1][1] == us:
+            ranges[-1][1] = us + instants.DAY_US
+        else:
+            ranges.append([us, us + instants.DAY_US])
+    cond = F.lit(False)
+    for lo, hi in ranges:
+        cond = cond | ((ts >= F.timestamp_micros(F.lit(lo))) & (ts < F.timestamp_micros(F.lit(hi))))
+    return cond
+
+
 def _score(total: Column, missing: Column, out_of_range: Column, anomalies: Column) -> Column:
     penalties = (
         missing * F.lit(100 * MISSING_WEIGHT)
@@ -121,8 +139,7 @@ def quality_checks(
     check_array = F.array(*[instants.ts_lit(d) for d in check_dates])
     day_col = F.to_date("created_at")
     dates = [instants.to_datetime(d).date() for d in check_dates]
-    bounded = readings.filter(day_col.isin(dates))
-    counts = _day_counts(bounded, None, day_col)
+    counts = _day_counts(readings.filter(_on_days(F.col("created_at"), dates)), None, day_col)
     # One row per channel and check: the few check dates are generated onto
     # each channel row, no join needed.
     grid = (
@@ -134,8 +151,8 @@ def quality_checks(
     out = grid.join(counts, ["channel_id", "_day"], "left")
     if anomalies is not None:
         found = (
-            anomalies.withColumn("_day", F.to_date("created_at"))
-            .filter(F.col("_day").isin(dates))
+            anomalies.filter(_on_days(F.col("created_at"), dates))
+            .withColumn("_day", F.to_date("created_at"))
             .groupBy("channel_id", "_day")
             .agg(F.count(F.lit(1)).alias("anomalies_detected"))
         )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldline import schemas
-from fieldline.functions import parsing
+from fieldline.functions import joins, parsing
 
 MAX_NAME = 255
 MAX_STATUS = 50
@@ -92,10 +92,10 @@ def stored_matches(keys: DataFrame, readings: DataFrame) -> DataFrame:
     """Stored (channel_id, entry_id) pairs among ``keys``.
 
     The stored table is only scanned, never shuffled whole: its key columns
-    are semi-joined against the batch's keys, which adaptive execution
-    broadcasts once their measured size allows.
+    are semi-joined against the batch's keys, broadcast after a size check
+    (a batch too large for that falls back to a shuffle join).
     """
-    batch_keys = keys.select(*schemas.ENTRY_KEYS).distinct()
+    batch_keys = joins.bounded(keys.select(*schemas.ENTRY_KEYS).distinct())
     return readings.select(*schemas.ENTRY_KEYS).join(batch_keys, schemas.ENTRY_KEYS, "left_semi")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldline.functions import instants, stats
+from fieldline.functions import instants, joins, stats
 
 HEALTH_ORDER = ["HEALTHY", "FAIR", "LOW_VOLUME", "POOR_QUALITY", "STALE"]
 
@@ -30,10 +30,11 @@ def latest_readings(channels: DataFrame, readings: DataFrame, as_of=None) -> Dat
 
     Readings tied on the newest time all appear; an active channel without
     readings appears once with nulls. The newest time per channel is a
-    partial aggregate joined back, not a window over the channel's rows.
+    partial aggregate joined back, not a window over the channel's rows;
+    it is broadcast after a size check, so the readings are not shuffled.
     """
     as_of = instants.now() if as_of is None else as_of
-    newest = readings.groupBy("channel_id").agg(F.max("created_at").alias("created_at"))
+    newest = joins.bounded(readings.groupBy("channel_id").agg(F.max("created_at").alias("created_at")))
     latest = readings.join(newest, ["channel_id", "created_at"], "left_semi")
     chans = active(channels).select("channel_id", "channel_name", "description")
     out = chans.join(latest, "channel_id", "left")
