@@ -489,3 +489,22 @@ def sql_surface(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Dat
         """,
         args={"as_of": instants.to_datetime(as_of).isoformat(sep=" ")},
     )
+
+
+def rollup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rollup rows whose reading count no longer matches the readings."""
+    t = _tables(spark, tables_dir)
+    return rollups.drift(t.rollups, t.readings)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the landed window sends to quarantine, per source and reason."""
+    t = _tables(spark, tables_dir)
+    info = feeds.channel_info_scan(t.channel_docs)
+    merged, rejected_channels = ingest.upsert_channels(t.channels, info)
+    scanned = _scanned(t)
+    return ingest.quarantine_summary(
+        feeds.feed_quarantine(t.feed_docs),
+        ingest.reject_readings(scanned, merged.select("channel_id")),
+        rejected_channels,
+    )

@@ -205,3 +205,18 @@ def feed_overlap(scanned: DataFrame, known: DataFrame, readings: DataFrame) -> D
         (F.col("distinct_entries") - F.col("stored_entries")).alias("new_entries"),
         "conflicting",
     )
+
+
+def quarantine_summary(quarantined_docs: DataFrame, rejected_entries: DataFrame, rejected_channels: DataFrame) -> DataFrame:
+    """What a landed window sends to quarantine, per source and reason:
+    unreadable feed documents, rejected feed entries and rejected channel
+    documents, with the number of rows and of channels affected."""
+    parts = [
+        quarantined_docs.select(F.lit("feed_document").alias("source"), "reason", "channel_id"),
+        rejected_entries.select(F.lit("feed_entry").alias("source"), "reason", "channel_id"),
+        rejected_channels.select(F.lit("channel_document").alias("source"), "reason", "channel_id"),
+    ]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.groupBy("source", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("channel_id").alias("channels")
+    )

@@ -127,3 +127,20 @@ def test_upsert_overwrites_with_nulls_and_keeps_flags(spark):
     assert out[2].channel_name == "keep" and out[2].description is None
     assert out[3].is_active is True and out[3].channel_name == "new"
     assert sorted((r.doc_id, r.reason) for r in rejected.collect()) == [(4, "missing_name"), (5, "name_too_long")]
+
+
+def test_quarantine_summary_counts_by_source_and_reason(spark):
+    docs = _docs(
+        spark,
+        [
+            (1, 1, "feed", "2026-12-31 12:00:00", 200, _feed([{"created_at": "bad", "entry_id": 1}, {"created_at": "bad", "entry_id": 2}])),
+            (2, 2, "feed", "2026-12-31 12:00:00", 503, "<html>unavailable</html>"),
+        ],
+    )
+    known = spark.createDataFrame([(1,), (2,)], "channel_id long")
+    no_channel_rejects = spark.createDataFrame([], "doc_id long, channel_id long, reason string")
+    out = ingest.quarantine_summary(
+        feeds.feed_quarantine(docs), ingest.reject_readings(feeds.feed_scan(docs), known), no_channel_rejects
+    )
+    got = sorted((r.source, r.reason, r.rows, r.channels) for r in out.collect())
+    assert got == [("feed_document", "http_status", 1, 1), ("feed_entry", "bad_created_at", 2, 1)]
