@@ -185,7 +185,9 @@ def feed_overlap(scanned: DataFrame, known: DataFrame, readings: DataFrame) -> D
     ref = first.select(*schemas.ENTRY_KEYS, *[F.col(c).alias(f"_f_{c}") for c in compared]).join(
         stored, schemas.ENTRY_KEYS, "left"
     )
-    joined = valid.join(ref, schemas.ENTRY_KEYS, "left")
+    # One reference row per entry, broadcast after a size check, so the many
+    # copies of an entry re-sent on every poll are never gathered in one task.
+    joined = valid.join(joins.bounded(ref), schemas.ENTRY_KEYS, "left")
     is_stored = F.col("_stored").isNotNull()
     same = F.lit(True)
     for c in compared:

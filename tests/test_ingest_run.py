@@ -42,3 +42,24 @@ def test_ingest_run_and_replay(spark):
     again = normalized(ingest_run.run_ingest(store, t.poll_targets, t.channel_docs, t.feed_docs).collect())
     assert again == first
     assert _snapshot(store) == snap
+
+
+def test_batch_boundaries_do_not_change_the_result(spark):
+    src = data_dir("sf0.001")
+    t = Tables(spark, src)
+    whole = Warehouse(spark, session.fresh_dir(spark, "warehouse-test")).import_tables(src, TABLES)
+    ingest_run.run_ingest(whole, t.poll_targets, t.channel_docs, t.feed_docs)
+    split = Warehouse(spark, session.fresh_dir(spark, "warehouse-test")).import_tables(src, TABLES)
+    middle = t.feed_docs.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+    for part in (F.col("run_id") <= middle, F.col("run_id") > middle):
+        ingest_run.run_ingest(split, t.poll_targets, t.channel_docs.filter(part), t.feed_docs.filter(part))
+    cols = [c for c in store_columns("readings") if c != "imported_at"]
+    assert normalized(whole.read("readings").select(cols).collect()) == normalized(split.read("readings").select(cols).collect())
+    key = ["channel_id", "aggregation_type", "period_start"]
+    stats = [c for c in store_columns("rollups") if c != "created_at"]
+    touched = split.read("rollups").select(stats)
+    assert normalized(whole.read("rollups").select(stats).collect()) == normalized(touched.collect())
+
+
+def store_columns(name):
+    return [f.name for f in getattr(schemas, name.upper()).fields]
