@@ -144,3 +144,71 @@ def test_rejects_and_appends_match_plain_python(spark, scale):
     want = [tuple(t[c] for c in cols) for k, t in first.items() if k not in stored]
     got = jobs.append_readings(spark, folder).select(*cols).collect()
     assert normalized(got) == normalized(want)
+
+
+LABELS = [f"field{n}" for n in range(1, 9)]
+
+
+def channel_info(docs):
+    out = []
+    for d in docs:
+        body = d["body"]
+        if d["http_status"] != 200 or body is None:
+            continue
+        try:
+            doc = _load(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        lat, _ = number(_text(doc.get("latitude")), 10, 8)
+        lon, _ = number(_text(doc.get("longitude")), 11, 8)
+        out.append({
+            "doc_id": d["doc_id"], "channel_id": d["channel_id"], "polled_at": d["polled_at"],
+            "channel_name": _text(doc.get("name")), "description": _text(doc.get("description")),
+            "latitude": lat, "longitude": lon, **{f"{k}_name": _text(doc.get(k)) for k in LABELS},
+            "last_entry_id": integer(_text(doc.get("last_entry_id"))),
+        })
+    return out
+
+
+def _channel_inputs(scale):
+    folder = data_dir(scale)
+    docs = pq.read_table(f"{folder}/channel_docs.parquet").to_pylist()
+    for d in docs:
+        d["polled_at"] = d["polled_at"].astimezone(timezone.utc).replace(tzinfo=None)
+    return folder, docs
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_channel_documents_match_plain_python(spark, scale):
+    folder, docs = _channel_inputs(scale)
+    info = channel_info(docs)
+    cols = list(info[0].keys())
+    assert normalized(jobs.channel_info_scan(spark, folder).select(*cols).collect()) == normalized(
+        [tuple(r[c] for c in cols) for r in info]
+    )
+
+    registry = {r["channel_id"]: r for r in pq.read_table(f"{folder}/channels.parquet").to_pylist()}
+    latest = {}
+    for r in sorted(info, key=lambda r: (r["polled_at"], r["doc_id"])):
+        if r["channel_name"] is not None and len(r["channel_name"]) <= 255:
+            latest[r["channel_id"]] = r
+    described = ["channel_name", "description", "latitude", "longitude", *[f"{k}_name" for k in LABELS]]
+    want = []
+    for cid in set(registry) | set(latest):
+        old, new = registry.get(cid), latest.get(cid)
+        src = new if new is not None else old
+        active = old["is_active"] if old is not None else True
+        want.append((cid, *[src[c] for c in described], active))
+    got = jobs.upsert_channels(spark, folder).select("channel_id", *described, "is_active").collect()
+    assert normalized(got) == normalized(want)
+
+    stored = {}
+    for r in pq.read_table(f"{folder}/readings.parquet", columns=["channel_id", "entry_id"]).to_pylist():
+        stored[r["channel_id"]] = max(stored.get(r["channel_id"], r["entry_id"]), r["entry_id"])
+    reported = {}
+    for r in sorted(info, key=lambda r: (r["polled_at"], r["doc_id"])):
+        reported[r["channel_id"]] = r["last_entry_id"]
+    changed = [(c, v, stored.get(c)) for c, v in reported.items() if v != stored.get(c)]
+    assert normalized(jobs.changed_channels(spark, folder).collect()) == normalized(changed)
