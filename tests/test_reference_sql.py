@@ -12,9 +12,16 @@ from fieldline import jobs
 
 SQL_DIR = Path(jobs.__file__).parent / "operators" / "sql"
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+# Jobs that stamp rows with the time of the write: that column is not compared.
+WRITE_TIME = {"merge_rollups": "created_at", "backfill_rollups": "created_at"}
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, tables_dir, name):
     df = getattr(jobs, name)(spark, tables_dir)
-    assert_same(df, tables_dir, (SQL_DIR / f"{name}.sql").read_text())
+    sql = (SQL_DIR / f"{name}.sql").read_text()
+    if name in WRITE_TIME:
+        column = WRITE_TIME[name]
+        df = df.drop(column)
+        sql = f"SELECT * EXCLUDE ({column}) FROM ({sql})"
+    assert_same(df, tables_dir, sql)
