@@ -65,13 +65,6 @@ def rounded_stddev(c: Column) -> Column:
     return F.round(F.stddev_samp(c), 6).cast(VALUE_TYPE)
 
 
-def truncate6(c: Column) -> Column:
-    """Truncate a decimal toward zero to six places."""
-    scaled = (c * F.lit(1_000_000)).cast("decimal(38,8)")
-    whole = scaled - scaled % F.lit(1)
-    return (whole * F.lit(_MICRO)).cast("decimal(38,6)")
-
-
 def field_statistics(fields=(1, 2, 3, 4)) -> list[Column]:
     """Aggregates avg, min, max and stddev of each field, as named columns."""
     out: list[Column] = []

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldline import schemas
-from fieldline.functions import instants, joins, periods, stats
+from fieldline.functions import instants, joins, stats
 
 # Weights of the quality score, in points per share of readings.
 MISSING_WEIGHT = 30
@@ -81,13 +81,11 @@ def detect_anomalies(
 # --------------------------------------------------------------------------
 
 
-def _day_counts(readings: DataFrame, days: DataFrame | None, day_col: Column) -> DataFrame:
+def _day_counts(readings: DataFrame, day_col: Column) -> DataFrame:
     f = [stats.field(n) for n in schemas.STAT_FIELDS]
     all_missing = F.coalesce(*f).isNull()
     negative = F.coalesce(F.least(*f) < 0, F.lit(False))
     rows = readings.withColumn("_day", day_col)
-    if days is not None:
-        rows = rows.join(days, "_day", "left_semi")
     return rows.groupBy("channel_id", "_day").agg(
         F.count(F.lit(1)).alias("total_readings"),
         F.count_if(all_missing).alias("missing_readings"),
@@ -139,7 +137,7 @@ def quality_checks(
     check_array = F.array(*[instants.ts_lit(d) for d in check_dates])
     day_col = F.to_date("created_at")
     dates = [instants.to_datetime(d).date() for d in check_dates]
-    counts = _day_counts(readings.filter(_on_days(F.col("created_at"), dates)), None, day_col)
+    counts = _day_counts(readings.filter(_on_days(F.col("created_at"), dates)), day_col)
     # One row per channel and check: the few check dates are generated onto
     # each channel row, no join needed.
     grid = (

@@ -1,10 +1,8 @@
 """Worked examples of the operators' rules, on tables built in the tests."""
 
-from datetime import datetime
 from decimal import Decimal
 
 from builders import channels, quality, readings, ts
-from pyspark.sql import functions as F
 
 from fieldline.operators import analytics, reports, rollups
 

@@ -2,7 +2,6 @@
 Documents and values are made up for the tests."""
 
 import json
-from datetime import datetime
 from decimal import Decimal
 
 from builders import channels, readings, ts

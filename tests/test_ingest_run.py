@@ -1,6 +1,5 @@
 """The landed-window ingest end to end, and its replay."""
 
-import os
 
 from pyspark.sql import functions as F
 
