@@ -24,9 +24,12 @@ Transports:
 from __future__ import annotations
 
 import json
+import sys
 import time
 from datetime import datetime, timezone
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -141,6 +144,9 @@ def poll(
     """Poll every enabled target once. The target list is configuration (one
     small row per configured channel) and is passed to the source as an
     option; the requests themselves run on the executors."""
+    # The source's code travels with the job, so executors need no copy of
+    # this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ChannelPollSource)
     targets = [
         {"channel_id": int(r["channel_id"]), "results": int(r["results"])}
