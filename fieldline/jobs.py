@@ -301,7 +301,7 @@ def inactive_channels(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
 
 
 def channel_activity(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Age of the last entry, labelled fields and a verdict per channel."""
+    """Age of the last entry, labelled fields and an activity status per channel."""
     t = _tables(spark, tables_dir)
     return operations.channel_activity(t.channels, t.readings, as_of)
 

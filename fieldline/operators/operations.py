@@ -46,7 +46,7 @@ ACTIVE_HOURS = 168
 
 def channel_activity(channels: DataFrame, readings: DataFrame, as_of=None) -> DataFrame:
     """Per channel: its last entry (largest entry id), hours since it, the
-    number of labelled fields, a 50-character description and a verdict:
+    number of labelled fields, a 50-character description and an activity status:
     ACTIVE under 168 hours, INACTIVE otherwise, NOT_ACCESSIBLE without
     readings."""
     as_of = instants.now() if as_of is None else as_of
@@ -57,7 +57,7 @@ def channel_activity(channels: DataFrame, readings: DataFrame, as_of=None) -> Da
     age = instants.elapsed(instants.HOUR_US, F.col("_last.created_at"), instants.micros(as_of))
     labels = F.array(*[F.col(n) for n in schemas.LABELS])
     labelled = F.size(F.filter(labels, lambda x: x.isNotNull() & (x != F.lit(""))))
-    verdict = (
+    status = (
         F.when(F.col("_last").isNull(), "NOT_ACCESSIBLE")
         .when(age < ACTIVE_HOURS, "ACTIVE")
         .otherwise("INACTIVE")
@@ -70,7 +70,7 @@ def channel_activity(channels: DataFrame, readings: DataFrame, as_of=None) -> Da
         F.col("_last.created_at").alias("last_update"),
         age.alias("age_hours"),
         labelled.cast("int").alias("fields"),
-        verdict.alias("activity"),
+        status.alias("activity"),
     )
 
 

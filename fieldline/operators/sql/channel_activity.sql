@@ -1,4 +1,4 @@
--- Age of the last entry, labelled fields and a verdict per channel.
+-- Age of the last entry, labelled fields and an activity status per channel.
 WITH r AS (
   SELECT * REPLACE (timezone('UTC', created_at) AS created_at, timezone('UTC', imported_at) AS imported_at)
   FROM readings
