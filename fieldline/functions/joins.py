@@ -21,11 +21,17 @@ from fieldline import session
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the checkpoint folder and cut from its
+    lineage, for a result that several later steps read."""
+    session.shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` materialised and hinted for broadcast if it has at most
     ``max_rows`` rows; otherwise the materialised DataFrame unhinted."""
-    session.shared_dir(df.sparkSession)
-    staged = df.checkpoint(eager=True)
+    staged = materialized(df)
     if staged.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(staged)
     return staged

@@ -106,7 +106,8 @@ def append_readings(
     channel and entry id not already stored; later occurrences, even with
     other values, are ignored. Only kind ``feed`` documents are stored."""
     imported_at = F.current_timestamp() if imported_at is None else imported_at
-    first = first_occurrences(valid_entries(scanned, known).drop("kind"))
+    # Read twice below (its keys, then the rows), so it is computed once.
+    first = joins.materialized(first_occurrences(valid_entries(scanned, known).drop("kind")))
     fresh = first.join(stored_matches(first, readings), schemas.ENTRY_KEYS, "left_anti")
     return fresh.withColumn("imported_at", imported_at).select(*STORED_COLUMNS)
 
@@ -176,7 +177,7 @@ def feed_overlap(scanned: DataFrame, known: DataFrame, readings: DataFrame) -> D
     """Per channel in a landed batch: entry occurrences, distinct entries,
     already stored ones, new ones, and occurrences whose values conflict with
     the reference version (the stored reading, else the first occurrence)."""
-    valid = valid_entries(scanned, known)
+    valid = joins.materialized(valid_entries(scanned, known))
     compared = ["created_at", *VALUE_COLUMNS, "status"]
     first = first_occurrences(valid.select("channel_id", "entry_id", "polled_at", "doc_id", "pos", *compared))
     stored = readings.join(first.select(*schemas.ENTRY_KEYS), schemas.ENTRY_KEYS, "left_semi").select(
