@@ -212,3 +212,42 @@ def test_channel_documents_match_plain_python(spark, scale):
         reported[r["channel_id"]] = r["last_entry_id"]
     changed = [(c, v, stored.get(c)) for c, v in reported.items() if v != stored.get(c)]
     assert normalized(jobs.changed_channels(spark, folder).collect()) == normalized(changed)
+
+
+TYPED = ["doc_id", "pos", "channel_id", "kind", "polled_at", "entry_id", "created_at", *[f"field{n}" for n in range(1, 9)],
+         "latitude", "longitude", "elevation", "status"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_parse_readings_matches_plain_python(spark, scale):
+    folder, docs = _inputs(scale)
+    want = [tuple(typed(r)[c] for c in TYPED) for r in scan(docs)]
+    assert normalized(jobs.parse_readings(spark, folder).select(*TYPED).collect()) == normalized(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_feed_overlap_matches_plain_python(spark, scale):
+    folder, docs = _inputs(scale)
+    known = {r.channel_id for r in jobs.upsert_channels(spark, folder).select("channel_id").collect()}
+    valid = [t for t in (typed(r) for r in scan(docs) if r[3] == "feed") if reason(t, known) is None]
+    compared = ["created_at", *[f"field{n}" for n in range(1, 9)], "latitude", "longitude", "elevation", "status"]
+    stored = {}
+    for r in pq.read_table(f"{folder}/readings.parquet").to_pylist():
+        r["created_at"] = r["created_at"].astimezone(timezone.utc).replace(tzinfo=None)
+        stored[(r["channel_id"], r["entry_id"])] = r
+    first = {}
+    for t in sorted(valid, key=lambda t: (t["polled_at"], t["doc_id"], t["pos"])):
+        first.setdefault((t["channel_id"], t["entry_id"]), t)
+    per = {}
+    for t in valid:
+        key = (t["channel_id"], t["entry_id"])
+        ref = stored.get(key, first[key])
+        p = per.setdefault(t["channel_id"], {"n": 0, "ids": set(), "stored": set(), "conflicting": 0})
+        p["n"] += 1
+        p["ids"].add(t["entry_id"])
+        if key in stored:
+            p["stored"].add(t["entry_id"])
+        if any(t[c] != ref[c] for c in compared):
+            p["conflicting"] += 1
+    want = [(c, p["n"], len(p["ids"]), len(p["stored"]), len(p["ids"]) - len(p["stored"]), p["conflicting"]) for c, p in per.items()]
+    assert normalized(jobs.feed_overlap(spark, folder).collect()) == normalized(want)
