@@ -162,9 +162,9 @@ def changed_channels(info: DataFrame, readings: DataFrame) -> DataFrame:
     reported = info.groupBy("channel_id").agg(
         F.max(F.struct("polled_at", "doc_id", "last_entry_id")).alias("_d")
     ).select("channel_id", F.col("_d.last_entry_id").alias("last_entry_id"))
-    stored = readings.join(reported.select("channel_id"), "channel_id", "left_semi").groupBy("channel_id").agg(
-        F.max("entry_id").alias("stored_entry_id")
-    )
+    # The newest stored id per channel is a partial aggregate of two columns,
+    # so the readings are never shuffled by channel.
+    stored = readings.groupBy("channel_id").agg(F.max("entry_id").alias("stored_entry_id"))
     out = reported.join(stored, "channel_id", "left")
     return out.filter(~F.col("last_entry_id").eqNullSafe(F.col("stored_entry_id")))
 
@@ -180,7 +180,8 @@ def feed_overlap(scanned: DataFrame, known: DataFrame, readings: DataFrame) -> D
     valid = joins.materialized(valid_entries(scanned, known))
     compared = ["created_at", *VALUE_COLUMNS, "status"]
     first = first_occurrences(valid.select("channel_id", "entry_id", "polled_at", "doc_id", "pos", *compared))
-    stored = readings.join(first.select(*schemas.ENTRY_KEYS), schemas.ENTRY_KEYS, "left_semi").select(
+    batch_keys = joins.bounded(first.select(*schemas.ENTRY_KEYS))
+    stored = readings.join(batch_keys, schemas.ENTRY_KEYS, "left_semi").select(
         *schemas.ENTRY_KEYS, *[F.col(c).alias(f"_s_{c}") for c in compared], F.lit(True).alias("_stored")
     )
     ref = first.select(*schemas.ENTRY_KEYS, *[F.col(c).alias(f"_f_{c}") for c in compared]).join(
