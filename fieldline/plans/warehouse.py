@@ -21,6 +21,8 @@ reading from.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,6 +141,34 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
 
+    def clear_partitions(self, name: str, column: str, values: list) -> None:
+        """Empty the given partitions of a table through Spark's static
+        partition overwrite with no rows, which leaves no partition folder
+        behind. The table is addressed through a temporary external catalog
+        entry over the same folder; dropping that entry keeps the data."""
+        if not values:
+            return
+        schema = SCHEMAS[name]
+        layout = {n: t for n, _, t in LAYOUT.get(name, [])}
+        entry = f"fieldline_{name}_{uuid.uuid4().hex[:8]}"
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in layout)
+        parts = ", ".join(f"`{n}` {t.simpleString()}" for n, t in layout.items())
+        self.spark.sql(
+            f"CREATE TABLE {entry} ({cols}, {parts}) USING parquet PARTITIONED BY ({', '.join(layout)}) "
+            f"LOCATION '{self.path(name)}'"
+        )
+        try:
+            self.spark.sql(f"ALTER TABLE {entry} RECOVER PARTITIONS")
+            empty = ", ".join(
+                f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name not in layout
+            )
+            for value in values:
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {entry} PARTITION ({column} = '{value}') SELECT {empty} WHERE false"
+                )
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
     def import_tables(self, source_dir: str, names=("channels", "readings", "rollups", "quality", "run_log")) -> "Warehouse":
         """Load flat tables (one Parquet dataset per name) into this layout.
         The quality log keeps its history under the batch ``imported``."""
