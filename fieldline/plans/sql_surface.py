@@ -5,6 +5,7 @@ temporary views, and the parameterised analytics as SQL table functions, so
 an analyst can write, for example::
 
     SELECT * FROM detect_anomalies(1, 3.0, 30, TIMESTAMP '2027-01-01 00:00:00')
+    SELECT * FROM hour_profile(2, 7, TIMESTAMP '2027-01-01 00:00:00')
     SELECT * FROM channel_health WHERE health_status = 'STALE'
 
 The table functions are plain SQL over the registered tables; Catalyst
@@ -110,6 +111,43 @@ SELECT channel_id, check_date, t, m, o, CAST(0 AS BIGINT),
     CAST(((2 * greatest(10000 * t - 3000 * m - 4000 * o, 0) + t) div (2 * t)) AS DECIMAL(20,0)) * 0.01 END
   AS DECIMAL(5,2))
 FROM c
+""",
+    "field_stats": f"""
+CREATE OR REPLACE TEMPORARY FUNCTION field_stats(field_no INT, days INT, as_of TIMESTAMP)
+RETURNS TABLE (channel_id BIGINT, channel_name STRING, avg_value DECIMAL(18,6), min_value DECIMAL(18,6),
+               max_value DECIMAL(18,6), stddev_value DECIMAL(18,6), reading_count BIGINT)
+RETURN
+WITH v AS (
+  SELECT channel_id, {_FIELD} AS value FROM readings
+  WHERE created_at >= as_of - make_interval(0, 0, 0, days)
+),
+s AS (
+  SELECT channel_id, {_avg('value')} AS avg_value, min(value) AS min_value, max(value) AS max_value,
+         {_sd('value')} AS stddev_value, count(value) AS reading_count
+  FROM v WHERE value IS NOT NULL GROUP BY channel_id
+)
+SELECT s.channel_id, c.channel_name, s.avg_value, s.min_value, s.max_value, s.stddev_value, s.reading_count
+FROM s JOIN channels c ON c.channel_id = s.channel_id
+""",
+    "hour_profile": f"""
+CREATE OR REPLACE TEMPORARY FUNCTION hour_profile(field_no INT, days INT, as_of TIMESTAMP)
+RETURNS TABLE (channel_id BIGINT, hour_of_day INT, readings BIGINT, avg_value DECIMAL(18,6))
+RETURN
+WITH v AS (
+  SELECT channel_id, hour(created_at) AS hour_of_day, {_FIELD} AS value FROM readings
+  WHERE created_at >= as_of - make_interval(0, 0, 0, days)
+)
+SELECT channel_id, hour_of_day, count(*) AS readings, {_avg('value')} AS avg_value
+FROM v GROUP BY channel_id, hour_of_day
+""",
+    "reading_range": """
+CREATE OR REPLACE TEMPORARY FUNCTION reading_range(channel BIGINT, from_at TIMESTAMP, to_at TIMESTAMP)
+RETURNS TABLE (channel_id BIGINT, entry_id BIGINT, created_at TIMESTAMP, field1 DECIMAL(18,6), field2 DECIMAL(18,6),
+               field3 DECIMAL(18,6), field4 DECIMAL(18,6), field5 DECIMAL(18,6), field6 DECIMAL(18,6),
+               field7 DECIMAL(18,6), field8 DECIMAL(18,6), latitude DECIMAL(10,8), longitude DECIMAL(11,8),
+               elevation DECIMAL(10,2), status STRING, imported_at TIMESTAMP)
+RETURN
+SELECT * FROM readings WHERE channel_id = channel AND created_at >= from_at AND created_at < to_at
 """,
     "rollup_periods": f"""
 CREATE OR REPLACE TEMPORARY FUNCTION rollup_periods(grain STRING, start_at TIMESTAMP, end_at TIMESTAMP)

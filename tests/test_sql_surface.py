@@ -21,6 +21,13 @@ def test_table_functions_equal_jobs(spark, tables_dir):
         ),
         ("SELECT * FROM rollup_periods('DAILY', TIMESTAMP '2026-12-25 00:00:00', " + AS_OF + ")", jobs.rollup_daily(spark, tables_dir)),
         ("SELECT * FROM channel_health", jobs.channel_health(spark, tables_dir)),
+        (f"SELECT * FROM field_stats(1, 7, {AS_OF})", jobs.field_stats(spark, tables_dir)),
+        (f"SELECT * FROM hour_profile(1, 7, {AS_OF})", jobs.hour_profile(spark, tables_dir)),
+        (f"SELECT * FROM hour_profile(3, 7, {AS_OF})", jobs.hour_profile(spark, tables_dir, field_no=3)),
+        (
+            f"SELECT * FROM reading_range(4711, TIMESTAMP '2026-12-24 00:00:00', {AS_OF})",
+            jobs.reading_range(spark, tables_dir),
+        ),
         ("SELECT * FROM latest_readings", jobs.latest_readings(spark, tables_dir)),
     ]
     for sql, df in pairs:
