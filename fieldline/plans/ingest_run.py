@@ -77,8 +77,9 @@ def run_ingest(
     fresh = new_rows.join(readings.select(*schemas.ENTRY_KEYS), schemas.ENTRY_KEYS, "left_anti")
     store.append("readings", fresh)
 
-    # 5. rollups of the touched periods
-    valid = ingest.valid_entries(scanned, known)
+    # 5. rollups of the touched periods (the valid entries are read three
+    # times below, so they are computed once)
+    valid = staged(ingest.valid_entries(scanned, known))
     touched = valid.select("channel_id", "created_at")
     all_readings = store.read("readings")
     storage.merge_touched_rollups(store, staged(rollups.touched_rollups(all_readings, touched)), written_at)
