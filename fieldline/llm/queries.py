@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldline.llm import byte_repeats, language, mixing, quality, simhash, word_repeats
-from fieldline.session import prepare
+from fieldline.llm import bpe, byte_repeats, language, mixing, neighbours, quality, resharding, simhash, word_repeats
+from fieldline.session import fresh_dir, prepare
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +52,39 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language predicted for each document."""
     return language.identify(_table(spark, folder, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's tokens and of the text decoded from them.
+
+    The vocabulary is byte_bpe_50k.json in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.round_trip(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer).drop("text")
+
+
+def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents moved from 32 shards by hash of doc_id to 40 of equal bytes.
+
+    The shards are written as files; the result describes what these hold.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    old = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(32)), F.lit(0)).cast("int")
+    written = resharding.rewrite(documents.withColumn("old_shard", old), fresh_dir(spark, "shards"), 40)
+    return written.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "old_shard",
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, 5)
