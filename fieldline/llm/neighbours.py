@@ -23,9 +23,9 @@ from fieldline.llm import arrays
 from fieldline.session import shared_dir
 
 #: Neighbours of a node, and most of them that meet in one group.
-DEGREE = 24
+DEGREE = 20
 MEETING = 64
-ROUNDS = 8
+ROUNDS = 6
 #: Nodes that a search remembers, and those it follows at a time.
 BEAM = 160
 STRIDE = 32
@@ -86,20 +86,21 @@ def _leaves(codes: DataFrame, rows: int) -> DataFrame:
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each member of a group, the nearest of the others."""
     for batch in batches:
-        groups = batch.column("members").to_pylist()
-        found = []
-        for group in groups:
-            nodes = np.array([m["node"] for m in group])
-            x = _unit([m["code"] for m in group])
-            score = x @ x.T
+        members = batch.column("members")
+        bounds, flat = members.offsets.to_numpy(), members.flatten()
+        if not len(flat):
+            continue
+        nodes, least = (flat.field(k).to_numpy() for k in ("node", "least"))
+        x, found = _unit(flat.field("code").to_pylist()), []
+        for low, high in zip(bounds - bounds[0], bounds[1:] - bounds[0]):
+            score = x[low:high] @ x[low:high].T
             np.fill_diagonal(score, -2)
-            score[score <= np.array([m["least"] for m in group], np.float32)[:, None]] = -2
-            best = np.argsort(-score, 1)[:, :8]
+            score[score <= least[low:high, None]] = -2
+            best = np.argpartition(-score, min(8, high - low - 1), 1)[:, :8]
             own = np.take_along_axis(score, best, 1)
             row, column = np.nonzero(own > -2)
-            found.append((nodes[row], nodes[best[row, column]], own[row, column]))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["node", "other", "score"])
+            found.append((nodes[low + row], nodes[low + best[row, column]], own[row, column]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["node", "other", "score"])
 
 
 def _best(node: np.ndarray, other: np.ndarray, score: np.ndarray, most: int) -> np.ndarray:
@@ -155,18 +156,18 @@ def neighbour_graph(codes: DataFrame, leaves: DataFrame, rows: int) -> DataFrame
 
     A node with many neighbours, near or far, has them meet in groups of
     about ``MEETING`` that change from round to round. It ends when under one
-    neighbour in a hundred is new, or after ``ROUNDS``.
+    neighbour in twenty is new, or after ``ROUNDS``.
     """
     size = Window.partitionBy("leaf")
     part = F.pmod(F.xxhash64("node"), F.ceil(F.count("*").over(size) / (2 * LEAF)))
-    graph = _merge(_meet(leaves.withColumn("least", F.lit(-2.0)).withColumn("part", part), ["leaf", "part"]), None)
+    graph = _merge(_meet(leaves.withColumn("least", F.lit(-2.0).cast("float")).withColumn("part", part), ["leaf", "part"]), None)
     for turn in range(ROUNDS):
-        worst = F.when(F.size("score") < DEGREE, -2.0).otherwise(F.element_at("score", -1)).alias("least")
-        known = codes.join(graph.select("node", worst), "node", "left").withColumn("least", F.coalesce("least", F.lit(-2.0)))
+        worst = F.when(F.size("score") < DEGREE, F.lit(-2.0).cast("float")).otherwise(F.element_at("score", -1)).alias("least")
+        known = codes.join(graph.select("node", worst), "node", "left").withColumn("least", F.coalesce("least", F.lit(-2.0).cast("float")))
         degree = F.count("*").over(Window.partitionBy("at"))
         part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(degree / MEETING))
         graph = _merge(_meet(_both_ways(graph).withColumn("part", part).join(known, "node"), ["at", "part"]), graph)
-        if (graph.agg(F.sum("fresh")).first()[0] or 0) < 0.01 * DEGREE * rows:
+        if (graph.agg(F.sum("fresh")).first()[0] or 0) < 0.05 * DEGREE * rows:
             break
     return graph
 
