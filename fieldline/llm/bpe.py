@@ -26,7 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from fieldline.llm import arrays
 from fieldline.llm.texts import distinct_texts, text_key
@@ -169,7 +169,7 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     file needs a byte-level split pattern. A null or empty text has no tokens.
     """
     finish = lambda ids, decoded: (np.array(ids.split(",") if ids else [], np.int32),)
-    return _encoded(documents, tokenizer, finish, StructType().add("token_ids", "array<int>"))
+    return _encoded(documents, tokenizer, finish, StructType().add("token_ids", ArrayType(IntegerType())))
 
 
 def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from fieldline.session import shared_dir
 
@@ -114,4 +114,4 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                 yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), *new], [*kept, "status", "faults", "message"])
 
     schema = StructType([linked.schema[k] for k in ("conv_id", "level", "turn", "call_id", "name")])
-    return linked.mapInArrow(run, schema.add("status", "string").add("faults", "array<string>").add("message", "string"))
+    return linked.mapInArrow(run, schema.add("status", "string").add("faults", ArrayType(StringType())).add("message", "string"))
