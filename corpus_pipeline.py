@@ -33,7 +33,7 @@ def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
     which nothing but white space is left go.
     """
     cut = byte_repeats.remove_repeated_bytes(documents)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.decode("kept", F.lit("UTF-8")))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
     cut = cut.withColumn("text", text).where(F.length(F.trim("text")) > 0)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
