@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from fieldline.llm import arrays
 from fieldline.llm.texts import text_key
+from fieldline.session import shared_dir
 
 #: From the flat texts of a batch: the symbols, and where each text's begin.
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -178,6 +179,7 @@ def repeated_spans(texts: DataFrame, symbols_of: Symbols, kind: str, order: Orde
     ``texts`` is the result of ``distinct_texts``. Spans count symbols and may
     overlap. ``kind`` is the numpy type of a symbol.
     """
+    shared_dir(texts.sparkSession)
     places = texts.mapInArrow(
         _segments(symbols_of, length, gram),
         "anchor long, content long, text_key binary, copies long, start long, windows long, periodic boolean",
@@ -189,6 +191,7 @@ def repeated_spans(texts: DataFrame, symbols_of: Symbols, kind: str, order: Orde
         .withColumn("turn", F.row_number().over(same.orderBy("text_key", "start")))
         .withColumn("contents", F.sum(F.when(F.col("turn") == 1, 1).otherwise(0)).over(alike))
         .where("times > 1 or contents > 1 or periodic")
+        .checkpoint()  # few are left, and three plans start from them
     )
     end = F.col("start") + F.col("windows") + (length - 1)
     whole = places.where("times > 1").select("text_key", "start", end.alias("end"))
