@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def text_key(text: Column) -> Column:
     """128 bits of the text's SHA-256; a null text counts as an empty one."""
-    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
+    digest = F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
+    # Never null; said so that joins on it add no filter and can share one shuffle of the texts.
+    return F.coalesce(digest, F.lit(b""))
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
