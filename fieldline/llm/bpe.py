@@ -1,16 +1,17 @@
 """Exact BPE encoding that works out shared passages once.
 
 Texts are cut into chunks where a rolling hash of the last 32 bytes says so,
-so a passage is cut alike wherever it stands. A chunk that occurs more than
-once is encoded in one place and its tokens are joined back to every text that
-has it.
+so a passage is cut alike wherever it stands. A task encodes a chunk once and
+reuses its tokens in every document that has it. Chunks are not exchanged
+between tasks: that would move every text over the network, which costs more
+than encoding it again.
 
 A cut may fall inside a word, where tokens of a chunk differ from those of the
 whole text. Between a character that is not white space and a following white
-space every encoding agrees, because no token of these vocabularies' split
-patterns reaches across. So of a chunk only the part from its first to its
-last such place is reused, and each join is encoded anew from the last
-agreement before it to the first one after it, however many chunks away.
+space every encoding agrees, because no token of a byte-level split pattern
+reaches across. So of a chunk only the part from its first to its last such
+place is reused, and each join is encoded anew from the last agreement before
+it to the first one after it, however many chunks away.
 """
 
 from __future__ import annotations
@@ -23,28 +24,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from fieldline.llm import arrays
-from fieldline.llm.texts import distinct_texts, text_key
 
 #: Unicode white space, as the tokenizers' split patterns understand it.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word ends for sure where a Latin letter meets a full stop or comma, too.
 _UNIT = re.compile(f"[{_WHITE}]*[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[.,])|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _AGREE = re.compile(f"(?<=[^{_WHITE}])(?=[{_WHITE}])")
-_REMEMBERED = 1 << 18
+#: Most units and chunks that a task remembers; beyond that it starts afresh.
+_UNITS, _CHUNKS = 1 << 18, 1 << 14
 
 
 class Encoder:
-    """Token ids of text between two places of agreement, as digits and commas.
-
-    Units of white space and a word repeat endlessly, so each is encoded and
-    decoded once while it stays in memory.
-    """
+    """Token ids, as digits and commas, and decoded text of whole texts."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -53,18 +48,46 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, tuple[str, str]] = {}
+        self.units: dict[str, tuple[str, str]] = {}
+        self.chunks: dict[bytes, tuple[str, tuple[str, str], str] | None] = {}
 
-    def learn(self, units: list[str]) -> None:
-        new = list({x for x in units if x not in self.known})
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known, new = {}, list(set(units))
+    def _learn(self, units: set[str]) -> None:
+        new = list(units - self.units.keys())
+        if len(self.units) + len(new) > _UNITS:
+            self.units, new = {}, list(units)
         ids = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
         decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        self.known.update(zip(new, zip((",".join(map(str, x)) for x in ids), decoded)))
-
-    def units(self, text: str) -> list[tuple[str, str]]:
-        return list(map(self.known.__getitem__, _UNIT.findall(text)))
+        self.units.update(zip(new, zip((",".join(map(str, x)) for x in ids), decoded)))
+
+    def encode(self, texts: list[list[bytes]]) -> list[tuple[str, str]]:
+        """Encode texts given as their chunks."""
+        if len(self.chunks) > _CHUNKS:
+            self.chunks = {}
+        inner: dict[bytes, list[str]] = {}
+        for chunk in {c for text in texts for c in text} - self.chunks.keys():
+            part = chunk.decode()
+            places = [m.start() for m in _AGREE.finditer(part)]
+            self.chunks[chunk] = None
+            if len(places) > 1:
+                inner[chunk] = _UNIT.findall(part[places[0] : places[-1]])
+                self.chunks[chunk] = (part[: places[0]], ("", ""), part[places[-1] :])
+        plans = []
+        for text in texts:
+            plan, open_end = [], ""
+            for chunk in text:
+                if known := self.chunks[chunk]:
+                    plan += [_UNIT.findall(open_end + known[0]), chunk]
+                    open_end = known[2]
+                else:
+                    open_end += chunk.decode()
+            plans.append([*plan, _UNIT.findall(open_end)])
+        self._learn({u for units in inner.values() for u in units}.union(*(x for plan in plans for x in plan if isinstance(x, list))))
+        join = lambda found: (",".join(x[0] for x in found), "".join(x[1] for x in found))
+        look = self.units.__getitem__
+        for chunk, units in inner.items():
+            head, _, tail = self.chunks[chunk]
+            self.chunks[chunk] = (head, join(list(map(look, units))), tail)
+        return [join([y for x in plan for y in (map(look, x) if isinstance(x, list) else (self.chunks[x][1],))]) for plan in plans]
 
 
 @lru_cache(1)
@@ -72,93 +95,35 @@ def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest, place and length in bytes of every chunk."""
-    for batch in batches:
-        for piece in arrays.pieces(batch, "text"):
-            data, bounds = arrays.flat(piece.column("text"))
-            cut = np.zeros(len(data) + 1, bool)
-            cut[32 : len(data) + 1] = arrays.gram_hash(arrays.byte_symbols(data), 32) & np.uint64(511) == 0
-            cut[1:] &= ~cut[:-1]
-            cut[:-1] &= (data & 0xC0) != 0x80  # never inside a character
-            # The hash of a text's first bytes would reach into the text before it.
-            near = (bounds[:-1, None] + np.arange(32)).ravel()
-            cut[near[near < len(cut)]] = False
-            places = np.union1d(np.flatnonzero(cut), bounds)
-            text = np.searchsorted(bounds, places[:-1], "right") - 1
-            raw = data.tobytes()
-            digests = [xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(places.tolist(), places[1:].tolist())]
-            columns = [pa.array(digests, pa.binary()), piece.column("text_key").take(pa.array(text)), pa.array(places[:-1] - bounds[text]), pa.array(np.diff(places))]
-            yield pa.RecordBatch.from_arrays(columns, ["chunk", "text_key", "start", "size"])
-
-
-def _encode_chunks(path: str) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
-        for batch in batches:
-            rows = []
-            for text, wanted in zip(batch.column("text").cast(pa.binary()), batch.column("wanted").to_pylist()):
-                text = text.as_py()
-                for x in wanted:
-                    part = text[x["start"] : x["start"] + x["size"]].decode()
-                    places = [m.start() for m in _AGREE.finditer(part)]
-                    if len(places) > 1:
-                        inner = part[places[0] : places[-1]]
-                        encoder.learn(_UNIT.findall(inner))
-                        ids, decoded = zip(*encoder.units(inner))
-                        head, tail = len(part[: places[0]].encode()), len(part[places[-1] :].encode())
-                        rows.append((x["chunk"], head, tail, ",".join(ids), "".join(decoded)))
-            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.string(), pa.string())
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["chunk", "head", "tail", "ids", "decoded"])
-
-    return run
-
-
-def _assemble(path: str, finish: Callable, names: list[str]) -> Callable:
+def chunks(texts: pa.Array) -> list[list[bytes]]:
+    """Each text as its chunks, cut by content and never inside a character."""
+    data, bounds = arrays.flat(texts)
+    cut = np.zeros(len(data) + 1, bool)
+    if len(data) >= 32:
+        cut[32:] = arrays.gram_hash(arrays.byte_symbols(data), 32) & np.uint64(511) == 0
+    cut[1:] &= ~cut[:-1]
+    cut[:-1] &= (data & 0xC0) != 0x80
+    # The hash at a text's first bytes would reach into the text before it.
+    near = (bounds[:-1, None] + np.arange(32)).ravel()
+    cut[near[near < len(cut)]] = False
+    places, raw = np.flatnonzero(cut), data.tobytes()
+    split = []
+    for low, high, a, b in zip(bounds.tolist(), bounds[1:].tolist(), np.searchsorted(places, bounds), np.searchsorted(places, bounds[1:])):
+        ends = [*places[a:b].tolist(), high]
+        split.append([raw[x:y] for x, y in zip([low, *ends], ends) if x < y])
+    return split
+
+
+def _encoded(documents: DataFrame, path: str, finish: Callable, added: StructType) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
         for batch in batches:
             for piece in arrays.pieces(batch, "text"):
-                plans, units = [], []
-                for text, shared in zip(piece.column("text").cast(pa.binary()).to_pylist(), piece.column("shared").to_pylist()):
-                    plan, at = [], 0
-                    for x in shared or []:
-                        plan += [text[at : x["start"] + x["head"]].decode(), x]
-                        at = x["start"] + x["size"] - x["tail"]
-                    plans.append([*plan, text[at:].decode()])
-                    units += [u for x in plans[-1] if isinstance(x, str) for u in _UNIT.findall(x)]
-                encoder.learn(units)
-                rows = []
-                for plan in plans:
-                    ids, decoded = [], []
-                    for x in plan:
-                        for a, b in encoder.units(x) if isinstance(x, str) else [(x["ids"], x["decoded"])]:
-                            ids.append(a)
-                            decoded.append(b)
-                    rows.append(finish(",".join(ids), "".join(decoded)))
-                columns = [pa.array(c) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([piece.column("text_key"), *columns], ["text_key", *names])
-
-    return run
+                rows = [finish(ids, decoded) for ids, decoded in encoder.encode(chunks(piece.column("text")))]
+                yield pa.RecordBatch.from_arrays([*piece.columns, *(pa.array(c) for c in zip(*rows))], [*piece.schema.names, *added.names])
 
-
-def _encoded(documents: DataFrame, path: str, finish: Callable, added: StructType) -> DataFrame:
-    texts = distinct_texts(documents).select("text_key", "text")
-    places = texts.mapInArrow(_chunks, "chunk binary, text_key binary, start long, size long")
-    # One row of each shared chunk: the text that encodes it for all others.
-    shared = places.groupBy("chunk").agg(F.count("*").alias("times"), F.min(F.struct("text_key", "start", "size")).alias("one")).where("times > 1")
-    wanted = shared.select("one.text_key", F.struct("chunk", "one.start", "one.size").alias("x")).groupBy("text_key").agg(F.collect_list("x").alias("wanted"))
-    encoded = texts.join(wanted, "text_key").select("text", "wanted").mapInArrow(_encode_chunks(path), "chunk binary, head long, tail long, ids string, decoded string")
-    reused = places.join(encoded, "chunk").groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "size", "head", "tail", "ids", "decoded"))).alias("shared"))
-    results = (
-        texts.join(reused, "text_key", "left")
-        .select("text_key", "text", "shared")
-        .mapInArrow(_assemble(path, finish, added.names), StructType([StructField("text_key", BinaryType()), *added.fields]))
-        .withColumnRenamed("text_key", "_text_key")
-    )
     documents = documents.drop(*added.names)
-    return documents.withColumn("_text_key", text_key(F.col("text"))).join(results, "_text_key").drop("_text_key")
+    return documents.mapInArrow(run, StructType(documents.schema.fields + added.fields))
 
 
 def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
