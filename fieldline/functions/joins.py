@@ -1,37 +1,14 @@
-"""Joining a small derived table back to a large one.
-
-A per-channel aggregate of the readings has one row per channel, but Spark
-estimates its size from its input and plans a shuffle join, which moves the
-whole large side across the network. ``bounded`` measures the small side
-instead: it is materialised once in the checkpoint folder, counted, and
-marked for broadcast only when it has at most ``max_rows`` rows. Beyond that
-bound it stays a plain DataFrame and Spark keeps its shuffle join, so a
-registry that grows without limit never overwhelms the executors' memory.
-"""
+"""Results that several later steps read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldline import session
 
-# Rows a derived side may have to be broadcast: at a few dozen bytes per row
-# of channel keys and figures this stays well under a hundred megabytes.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` computed once into the checkpoint folder and cut from its
     lineage, for a result that several later steps read."""
     session.shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` materialised and hinted for broadcast if it has at most
-    ``max_rows`` rows; otherwise the materialised DataFrame unhinted."""
-    staged = materialized(df)
-    if staged.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(staged)
-    return staged

@@ -407,11 +407,20 @@ def _warehouse(spark: SparkSession, tables_dir: str, names) -> Warehouse:
     return store.import_tables(tables_dir, names)
 
 
-def append_quality(spark: SparkSession, tables_dir: str, check_date: str = "2026-12-31 00:00:00") -> DataFrame:
-    """The quality log after appending the day's checks (replay-safe)."""
-    store = _warehouse(spark, tables_dir, ["channels", "readings", "quality"])
-    checks = analytics.data_quality(store.read("channels"), store.read("readings"), check_date)
-    batch = "quality-" + instants.to_datetime(check_date).strftime("%Y%m%dT%H%M%S")
+def append_quality(
+    spark: SparkSession,
+    tables_dir: str,
+    check_date: str = "2026-12-31 00:00:00",
+    run: str = "first",
+    store: Warehouse | None = None,
+) -> DataFrame:
+    """The quality log after appending the day's checks. A second check of a
+    day is a ``run`` of its own; repeating a run appends nothing. Without a
+    lasting ``store`` the log starts from the given tables."""
+    store = store or _warehouse(spark, tables_dir, ["quality"])
+    t = _tables(spark, tables_dir)
+    checks = analytics.data_quality(t.channels, t.readings, check_date)
+    batch = f"quality-{instants.to_datetime(check_date).strftime('%Y%m%dT%H%M%S')}-{run}"
     return storage.append_quality(store, checks, batch)
 
 
@@ -466,11 +475,12 @@ def archive_readings(
     return storage.archive_readings(store, cutoff, batch_id="archive")
 
 
-def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_run(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
     """Process the landed poll window end to end; returns one row per run
-    and channel polled for a feed."""
+    and channel polled for a feed. Without a lasting ``store`` the stored
+    state starts from the given tables."""
     t = _tables(spark, tables_dir)
-    store = _warehouse(spark, tables_dir, ["channels", "readings", "rollups", "quality", "run_log"])
+    store = store or _warehouse(spark, tables_dir, ["channels", "readings", "rollups", "quality", "run_log"])
     return ingest_plan.run_ingest(store, t.poll_targets, t.channel_docs, t.feed_docs)
 
 

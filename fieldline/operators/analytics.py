@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldline import schemas
-from fieldline.functions import instants, joins, stats
+from fieldline.functions import instants, stats
 
 # Weights of the quality score, in points per share of readings.
 MISSING_WEIGHT = 30
@@ -53,7 +53,7 @@ def detect_anomalies(
     population = readings.filter(
         (F.col("created_at") >= _since(as_of, lookback_days)) & c.isNotNull()
     ).select("channel_id", "entry_id", "created_at", c.alias("value"))
-    figures = joins.bounded(
+    figures = (
         population.groupBy("channel_id").agg(
             stats.exact_avg(F.col("value")).alias("mean"),
             stats.rounded_stddev(F.col("value")).alias("stddev"),

@@ -95,7 +95,7 @@ def stored_matches(keys: DataFrame, readings: DataFrame) -> DataFrame:
     are semi-joined against the batch's keys, broadcast after a size check
     (a batch too large for that falls back to a shuffle join).
     """
-    batch_keys = joins.bounded(keys.select(*schemas.ENTRY_KEYS).distinct())
+    batch_keys = (keys.select(*schemas.ENTRY_KEYS).distinct())
     return readings.select(*schemas.ENTRY_KEYS).join(batch_keys, schemas.ENTRY_KEYS, "left_semi")
 
 
@@ -180,7 +180,7 @@ def feed_overlap(scanned: DataFrame, known: DataFrame, readings: DataFrame) -> D
     valid = joins.materialized(valid_entries(scanned, known))
     compared = ["created_at", *VALUE_COLUMNS, "status"]
     first = first_occurrences(valid.select("channel_id", "entry_id", "polled_at", "doc_id", "pos", *compared))
-    batch_keys = joins.bounded(first.select(*schemas.ENTRY_KEYS))
+    batch_keys = (first.select(*schemas.ENTRY_KEYS))
     stored = readings.join(batch_keys, schemas.ENTRY_KEYS, "left_semi").select(
         *schemas.ENTRY_KEYS, *[F.col(c).alias(f"_s_{c}") for c in compared], F.lit(True).alias("_stored")
     )
@@ -189,7 +189,7 @@ def feed_overlap(scanned: DataFrame, known: DataFrame, readings: DataFrame) -> D
     )
     # One reference row per entry, broadcast after a size check, so the many
     # copies of an entry re-sent on every poll are never gathered in one task.
-    joined = valid.join(joins.bounded(ref), schemas.ENTRY_KEYS, "left")
+    joined = valid.join((ref), schemas.ENTRY_KEYS, "left")
     is_stored = F.col("_stored").isNotNull()
     same = F.lit(True)
     for c in compared:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldline.functions import instants, joins, stats
+from fieldline.functions import instants, stats
 
 HEALTH_ORDER = ["HEALTHY", "FAIR", "LOW_VOLUME", "POOR_QUALITY", "STALE"]
 
@@ -34,7 +34,7 @@ def latest_readings(channels: DataFrame, readings: DataFrame, as_of=None) -> Dat
     it is broadcast after a size check, so the readings are not shuffled.
     """
     as_of = instants.now() if as_of is None else as_of
-    newest = joins.bounded(readings.groupBy("channel_id").agg(F.max("created_at").alias("created_at")))
+    newest = (readings.groupBy("channel_id").agg(F.max("created_at").alias("created_at")))
     latest = readings.join(newest, ["channel_id", "created_at"], "left_semi")
     chans = active(channels).select("channel_id", "channel_name", "description")
     out = chans.join(latest, "channel_id", "left")

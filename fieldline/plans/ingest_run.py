@@ -13,8 +13,8 @@ Order of work, each step reading the tables the previous one wrote:
 
 The write instant of a batch is its last poll time, so replaying the same
 batch writes the same values: readings already stored are not appended
-again, rollups and quality rows are rewritten identically, and run rows
-overwrite their own run partitions. Rows this batch stored in an earlier,
+again, rollups are rewritten identically, quality checks of the batch are
+kept as they are, and run rows replace those of the same run and channel. Rows this batch stored in an earlier,
 interrupted attempt carry that instant in ``imported_at`` and are not
 counted as stored before the batch, so the returned rows are the same too.
 """
@@ -48,12 +48,13 @@ def run_ingest(
     """Process a landed window into the warehouse; returns its run rows."""
     channel_docs = enabled_documents(channel_docs, poll_targets)
     feed_docs = staged(enabled_documents(feed_docs, poll_targets))
-    bounds = feed_docs.agg(
-        F.max(F.unix_micros("polled_at")).alias("t"), F.min("run_id").alias("a"), F.max("run_id").alias("b")
-    ).first()
+    # A batch is known by its documents: another part of the same run is
+    # another batch, and a replay has the id it had before.
+    marks = F.sum(F.xxhash64("doc_id", "run_id", "channel_id", "kind", "polled_at").cast("decimal(38,0)"))
+    bounds = feed_docs.agg(F.max(F.unix_micros("polled_at")).alias("t"), F.count("*").alias("n"), marks.alias("marks")).first()
     if bounds["t"] is None:
         return store.spark.createDataFrame([], schemas.RUN_LOG)
-    batch_id = batch_id or f"ingest-{bounds['a']}-{bounds['b']}"
+    batch_id = batch_id or f"ingest-{bounds['n']}-{bounds['marks']}"
     written_at = F.timestamp_micros(F.lit(bounds["t"]))
 
     # 2. channel metadata
@@ -92,7 +93,9 @@ def run_ingest(
     # 7. run rows
     firsts = ingest.first_occurrences(valid.select(*schemas.ENTRY_KEYS, "polled_at", "doc_id", "pos"))
     rows = staged(_run_rows(feed_docs, scanned, rejected, new_rows, firsts, before))
-    store.replace_partitions("run_log", rows)
+    keys = ["run_id", "channel_id"]
+    logged = store.read("run_log").join(rows.select("run_id").distinct(), "run_id", "left_semi").join(rows.select(*keys), keys, "left_anti")
+    store.replace_partitions("run_log", staged(logged.select(*RUN_LOG_COLUMNS).unionByName(rows)))
     return rows
 
 

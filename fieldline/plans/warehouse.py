@@ -8,7 +8,7 @@ Layout (partition columns are derived, never stored twice):
   rewrites only the periods it touched;
 - ``quality`` by ``batch_id``, so a replayed batch overwrites its own rows
   instead of appending them twice;
-- ``run_log`` by ``run_id``, for the same reason;
+- ``run_log`` by ``run_id``, so a run's rows are merged without reading others;
 - ``channels`` unpartitioned: one row per device;
 - ``archive`` like ``readings``; ``quarantine`` and ``rejected_channels``
   by ``batch_id``.

@@ -15,6 +15,9 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # The service returns up to 8000 entries of a channel; the latest N of one
+    # are cut in each task before the shuffle up to that many.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "8000",
 }
 
 

@@ -69,14 +69,13 @@ class ChannelPollReader(DataSourceReader):
         self.keys = {str(k): v for k, v in json.loads(options.get("keys", "{}")).items()}
         self.transport = options.get("transport", "http")
         self.base = options.get("base", "").rstrip("/")
-        self.group = max(1, int(options.get("channelsPerPartition", "8")))
+        self.lanes = max(1, int(options.get("parallelRequests", "4")))
         self.rate = float(options.get("requestsPerSecond", "1"))
         self.timeout = float(options.get("timeoutSeconds", "10"))
 
     def partitions(self):
-        groups = [self.targets[i : i + self.group] for i in range(0, len(self.targets), self.group)]
-        self.n_partitions = max(1, len(groups))
-        return [InputPartition({"targets": g, "partitions": self.n_partitions}) for g in groups]
+        lanes = min(self.lanes, len(self.targets))
+        return [InputPartition({"targets": self.targets[i::lanes], "lanes": lanes, "lane": i}) for i in range(lanes)]
 
     def _fetch(self, channel_id: int, kind: str, results: int) -> tuple[int | None, str | None, str | None]:
         try:
@@ -102,9 +101,11 @@ class ChannelPollReader(DataSourceReader):
 
     def read(self, partition):
         spec = partition.value
-        # Each partition gets an equal share of the request budget.
-        interval = spec["partitions"] / self.rate if self.rate > 0 else 0.0
-        last = 0.0
+        # The lanes run side by side and share the request budget: each takes
+        # its turn, starting one after the other. On fewer cores than lanes
+        # the rate is lower, never higher.
+        interval = spec["lanes"] / self.rate if self.rate > 0 else 0.0
+        last = time.monotonic() - interval + (spec["lane"] / self.rate if self.rate > 0 else 0.0)
         for target in spec["targets"]:
             channel_id = int(target["channel_id"])
             results = int(target.get("results") or 100)
@@ -139,7 +140,7 @@ def poll(
     base: str,
     keys: dict | None = None,
     requests_per_second: float = 1.0,
-    channels_per_partition: int = 8,
+    parallel_requests: int = 4,
 ) -> DataFrame:
     """Poll every enabled target once. The target list is configuration (one
     small row per configured channel) and is passed to the source as an
@@ -159,6 +160,6 @@ def poll(
         .option("transport", transport)
         .option("base", base)
         .option("requestsPerSecond", str(requests_per_second))
-        .option("channelsPerPartition", str(channels_per_partition))
+        .option("parallelRequests", str(parallel_requests))
         .load()
     )

@@ -25,7 +25,12 @@ ENTRY = T.StructType([T.StructField(k, T.StringType()) for k in schemas.ENTRY_TE
 FEED_BODY = T.StructType(
     [T.StructField("feeds", T.ArrayType(ENTRY)), *ENTRY.fields, T.StructField("_corrupt", T.StringType())]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 CHANNEL_BODY = T.StructType(
     [
@@ -41,7 +46,13 @@ CHANNEL_BODY = T.StructType(
 
 
 def _is_json_null(body: Column) -> Column:
-    return F.trim(body) == F.lit("null")
+    return body.rlike(r"^\s*null\s*$")
+
+
+def _goes_on(body: Column) -> Column:
+    """Whether something other than white space follows the last brace, which
+    the decoder, content with the first value, would not notice."""
+    return ~body.rlike(r"\}\s*$")
 
 
 def _decoded(feed_docs: DataFrame) -> DataFrame:
@@ -57,7 +68,7 @@ def _decoded(feed_docs: DataFrame) -> DataFrame:
         F.when(F.col("http_status") != 200, F.lit("http_status"))
         .when(body.isNull() | (F.trim(body) == ""), F.lit("empty_body"))
         .when(is_last & _is_json_null(body), F.lit(None))
-        .when(doc.isNull() | doc["_corrupt"].isNotNull(), F.lit("invalid_json"))
+        .when(doc.isNull() | doc["_corrupt"].isNotNull() | _goes_on(body), F.lit("invalid_json"))
         .when(~is_last & doc["feeds"].isNull(), F.lit("no_feeds_array"))
     )
     entries = F.when(is_last & ~_is_json_null(body), bare).when(~is_last, doc["feeds"])
@@ -72,11 +83,9 @@ def feed_scan(feed_docs: DataFrame) -> DataFrame:
     Feed and field documents give one row per element of ``feeds`` with its
     0-based position; a last-entry document gives its entry at position 0,
     or nothing when its body is JSON null. Entry values are raw strings.
-    Repeated entries are all kept. A batch of few, large documents is first
-    spread over the cluster's cores, since decoding is the costly step.
+    Repeated entries are all kept.
     """
-    docs = _spread(feed_docs)
-    valid = _decoded(docs).select(
+    valid = _decoded(feed_docs).select(
         "doc_id", "channel_id", "kind", "polled_at",
         F.when(F.col("_reason").isNull(), F.col("_entries")).alias("_entries"),
     )
@@ -95,16 +104,6 @@ def feed_scan(feed_docs: DataFrame) -> DataFrame:
     )
 
 
-def _spread(docs: DataFrame) -> DataFrame:
-    """Round-robin the documents over the default parallelism when the scan
-    yields fewer partitions than that (a few large landed files); a large
-    input is left as it is read."""
-    parallelism = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < parallelism:
-        return docs.repartition(parallelism)
-    return docs
-
-
 def feed_quarantine(feed_docs: DataFrame) -> DataFrame:
     """Unreadable documents with a reason: a non-200 status, an empty body,
     invalid JSON, or a feed without a ``feeds`` array."""
@@ -117,8 +116,8 @@ def channel_info_scan(channel_docs: DataFrame) -> DataFrame:
     """Typed channel metadata of every 200 response whose body is a JSON
     object. The channel id is the requested one, not the body's."""
     doc = F.from_json(F.col("body"), CHANNEL_BODY, _JSON_OPTIONS)
-    decoded = channel_docs.select("doc_id", "channel_id", "polled_at", "http_status", doc.alias("_d"))
-    ok = (F.col("http_status") == 200) & F.col("_d").isNotNull() & F.col("_d._corrupt").isNull()
+    decoded = channel_docs.select("doc_id", "channel_id", "polled_at", "http_status", doc.alias("_d"), (~_goes_on(F.col("body"))).alias("_whole"))
+    ok = (F.col("http_status") == 200) & F.col("_d").isNotNull() & F.col("_d._corrupt").isNull() & F.col("_whole")
     # Exploding a one-element array of the valid document keeps the
     # validity filter above the decode, which is then evaluated once.
     rows = decoded.select(

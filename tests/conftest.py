@@ -10,12 +10,9 @@ from pyspark.sql import SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-
-def data_dir(scale: str = "sf0.01") -> str:
-    """Folder of the tables at one scale, under $TEST_DATA_DIR."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="session")

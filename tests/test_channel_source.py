@@ -25,7 +25,7 @@ def test_polls_enabled_targets_and_isolates_failures(spark):
         [(1, True, "15min", 50, None), (2, True, "hourly", 10, None), (3, False, "daily", 10, None)],
         "channel_id long, enabled boolean, tier string, results int, note string",
     )
-    rows = channel_source.poll(spark, targets, "files", root, requests_per_second=1000.0, channels_per_partition=1)
+    rows = channel_source.poll(spark, targets, "files", root, requests_per_second=1000.0, parallel_requests=2)
     got = {(r.channel_id, r.kind): r for r in rows.collect()}
     assert set(got) == {(1, "channel"), (1, "feed"), (2, "channel"), (2, "feed")}
     assert got[(1, "feed")].http_status == 200 and got[(1, "feed")].results == 50

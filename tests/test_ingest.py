@@ -143,3 +143,15 @@ def test_quarantine_summary_counts_by_source_and_reason(spark):
     )
     got = sorted((r.source, r.reason, r.rows, r.channels) for r in out.collect())
     assert got == [("feed_document", "http_status", 1, 1), ("feed_entry", "bad_created_at", 2, 1)]
+
+
+def test_only_whole_json_bodies_are_read(spark):
+    """The bodies are made up for the test."""
+    from fieldline.sources import feeds
+
+    good = '{"feeds":[{"entry_id":1}]}'
+    bodies = [("feed", good), ("feed", good + " \n"), ("feed", good + " <html>"), ("feed", good.replace('"', "'")), ("feed", '{"feeds":[{"field1":NaN}]}'), ("last", "null\n"), ("last", "null")]
+    rows = [(i, 1, kind, 200, body) for i, (kind, body) in enumerate(bodies)]
+    docs = spark.createDataFrame(rows, "doc_id long, channel_id long, kind string, http_status int, body string").selectExpr("*", "timestamp'2027-01-01' as polled_at")
+    assert sorted(r.doc_id for r in feeds.feed_scan(docs).collect()) == [0, 1]
+    assert sorted(r.doc_id for r in feeds.feed_quarantine(docs).collect()) == [2, 3, 4]

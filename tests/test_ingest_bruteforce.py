@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import normalized
-from conftest import data_dir
+from table_folders import data_dir
 from fieldline import jobs
 
 KEYS = ["entry_id", "created_at", *[f"field{n}" for n in range(1, 9)], "latitude", "longitude", "elevation", "status"]

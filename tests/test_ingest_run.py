@@ -4,7 +4,7 @@
 from pyspark.sql import functions as F
 
 from compare import normalized
-from conftest import data_dir
+from table_folders import data_dir
 from fieldline import schemas, session
 from fieldline.operators import ingest
 from fieldline.plans import ingest_run
@@ -60,5 +60,26 @@ def test_batch_boundaries_do_not_change_the_result(spark):
     assert normalized(whole.read("rollups").select(stats).collect()) == normalized(touched.collect())
 
 
+def test_two_parts_of_one_run_keep_each_others_rows(spark):
+    src = data_dir("sf0.001")
+    t = Tables(spark, src)
+    store = Warehouse(spark, session.fresh_dir(spark, "warehouse-test")).import_tables(src, TABLES)
+    run = t.feed_docs.agg(F.max("run_id")).first()[0]
+    docs, info = (x.filter(F.col("run_id") == run) for x in (t.feed_docs, t.channel_docs))
+    middle = docs.agg(F.percentile_approx("channel_id", 0.5)).first()[0]
+    parts = [F.col("channel_id") <= middle, F.col("channel_id") > middle]
+    logged, checks = set(), store.read("quality").count()
+    for part in parts:
+        rows = ingest_run.run_ingest(store, t.poll_targets, info.filter(part), docs.filter(part)).collect()
+        logged |= {r.channel_id for r in rows}
+        assert store.read("quality").count() > checks
+        checks = store.read("quality").count()
+    assert {r.channel_id for r in store.read("run_log").filter(F.col("run_id") == run).collect()} == logged
+    snap = _snapshot(store)
+    for part in parts:
+        ingest_run.run_ingest(store, t.poll_targets, info.filter(part), docs.filter(part))
+        assert _snapshot(store) == snap
+
+
 def store_columns(name):
     return [f.name for f in getattr(schemas, name.upper()).fields]

@@ -40,3 +40,8 @@ def test_range_scan_pushes_filters_and_prunes_columns(spark, tables_dir):
 def test_top_n_is_limited_before_the_shuffle(spark, tables_dir):
     plan = jobs.last_n_readings(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_the_longest_feed_is_limited_before_the_shuffle(spark, tables_dir):
+    plan = jobs.last_n_readings(spark, tables_dir, n=8000)._jdf.queryExecution().optimizedPlan().toString()
+    assert "WindowGroupLimit" in plan
