@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from fieldline.llm import arrays
 from fieldline.llm.repeats import covered, repeated_spans, with_spans
-from fieldline.llm.texts import distinct_texts
 
 SHALLOW = 16
 
@@ -85,5 +84,5 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
     """
     added = StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
     documents = documents.drop(*added.names)
-    spans = repeated_spans(distinct_texts(documents), _bytes, "u1", partial(deep_shallow, length=length), length, gram=64)
+    spans = repeated_spans(documents, _bytes, "u1", partial(deep_shallow, length=length), length, gram=64)
     return with_spans(documents, spans).mapInArrow(_cut, StructType(documents.schema.fields + added.fields))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldline.llm import arrays
-from fieldline.llm.texts import text_key
+from fieldline.llm.texts import distinct_texts, text_key
 from fieldline.session import shared_dir
 
 #: From the flat texts of a batch: the symbols, and where each text's begin.
@@ -50,9 +50,17 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:count], left[width - 1 : width - 1 + count])
 
 
+def _once(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each text of a batch once, with the number of its copies there."""
+    codes = batch.column("text_key").dictionary_encode().indices.to_numpy()
+    _, first, copies = np.unique(codes, return_index=True, return_counts=True)
+    batch = batch.take(pa.array(first))
+    return pa.RecordBatch.from_arrays([*batch.columns, pa.array(copies)], [*batch.schema.names, "copies"])
+
+
 def _segments(symbols_of: Symbols, length: int, gram: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_once, batches):
             for piece in arrays.pieces(batch, "text"):
                 symbols, bounds = symbols_of(*arrays.flat(piece.column("text")))
                 if len(symbols) < length:
@@ -173,14 +181,16 @@ def _single_windows(symbols_of: Symbols, length: int) -> Callable:
     return run
 
 
-def repeated_spans(texts: DataFrame, symbols_of: Symbols, kind: str, order: Order, length: int, gram: int, most: int = 20_000) -> DataFrame:
+def repeated_spans(documents: DataFrame, symbols_of: Symbols, kind: str, order: Order, length: int, gram: int, most: int = 20_000) -> DataFrame:
     """Every text with repeated windows: text_key and ``spans`` (start, end).
 
-    ``texts`` is the result of ``distinct_texts``. Spans count symbols and may
-    overlap. ``kind`` is the numpy type of a symbol.
+    ``documents`` has text. Spans count symbols and may overlap. ``kind`` is
+    the numpy type of a symbol. Anchors are taken where the texts are read;
+    only numbers and, later, the texts with contested segments are shuffled.
     """
-    shared_dir(texts.sparkSession)
-    places = texts.mapInArrow(
+    shared_dir(documents.sparkSession)
+    texts = distinct_texts(documents)
+    places = documents.select(text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
         _segments(symbols_of, length, gram),
         "anchor long, content long, text_key binary, copies long, start long, windows long, periodic boolean",
     ).repartition("anchor")
@@ -194,7 +204,7 @@ def repeated_spans(texts: DataFrame, symbols_of: Symbols, kind: str, order: Orde
         .checkpoint()  # few are left, and three plans start from them
     )
     end = F.col("start") + F.col("windows") + (length - 1)
-    whole = places.where("times > 1").select("text_key", "start", end.alias("end"))
+    whole = places.where("times > 1").select("text_key", "start", end.alias("end")).distinct()
 
     def wanted(condition: str) -> DataFrame:
         one = F.struct("anchor", "start", "windows", (F.col("times") > 1).alias("known"))

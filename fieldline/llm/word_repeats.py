@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from fieldline.llm import arrays
 from fieldline.llm.repeats import covered, repeated_spans, with_spans
-from fieldline.llm.texts import distinct_texts
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,5 +94,5 @@ def remove_repeated_words(documents: DataFrame, length: int = 35) -> DataFrame:
     """
     added = StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string")
     documents = documents.drop(*added.names)
-    spans = repeated_spans(distinct_texts(documents), _words, "u8", partial(suffix_trees, length=length), length, gram=8)
+    spans = repeated_spans(documents, _words, "u8", partial(suffix_trees, length=length), length, gram=8)
     return with_spans(documents, spans).mapInArrow(_cut, StructType(documents.schema.fields + added.fields))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fieldline.llm import repeats
 from fieldline.llm.byte_repeats import remove_repeated_bytes
-from fieldline.llm.texts import distinct_texts
 from fieldline.llm.word_repeats import _words, remove_repeated_words, suffix_trees
 
 
@@ -72,7 +71,7 @@ def test_crowded_anchors_are_counted_by_whole_window(spark):
     order = partial(suffix_trees, length=35)
     spans = lambda most: {
         bytes(r.text_key): np.flatnonzero(repeats.covered(r.spans, 5000)).tolist()
-        for r in repeats.repeated_spans(distinct_texts(docs), _words, "u8", order, 35, 8, most).collect()
+        for r in repeats.repeated_spans(docs, _words, "u8", order, 35, 8, most).collect()
     }
     assert spans(1) == spans(20_000)
 
