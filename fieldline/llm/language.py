@@ -43,12 +43,15 @@ def train(documents: DataFrame, sample: int = 2000) -> tuple[linear.Model | None
     not held out and picked by a hash of their id.
     """
     known = documents.where(~held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = [r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample // 10).collect()]
+    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample // 10).collect()}
+    languages = list(counts)
     if len(languages) < 2:
         return None, languages, np.zeros((len(languages), 0))
-    order = F.xxhash64("doc_id")
+    order, each = F.xxhash64("doc_id"), sample // len(languages)
+    # Ids below this hash are about four times those needed, however many there are.
+    below = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, (min(1.0, 4 * each / n) - 0.5) * 2.0**64)))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= sample // len(languages)).drop("turn")
+    chosen = known.select("doc_id", "lang").where(order <= below[F.col("lang")]).withColumn("turn", turn).where(F.col("turn") <= each).drop("turn")
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").orderBy(order, F.xxhash64("text")).limit(sample)
     values, truth = linear.features(rows.select("text", "lang"), "lang")
     codes = codewords(len(languages))
