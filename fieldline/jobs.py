@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldline import session
 from fieldline.functions import instants
-from fieldline.operators import analytics, ingest, operations, reports, rollups
+from fieldline.operators import analytics, comparisons, ingest, operations, polling, reports, rollups
 from fieldline.plans import ingest_run as ingest_plan
 from fieldline.plans import storage
 from fieldline.plans.warehouse import Warehouse
@@ -365,10 +365,14 @@ def _scanned(t: Tables) -> DataFrame:
     return warehouse_staged(feeds.feed_scan(t.feed_docs))
 
 
-def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New readings of the landed feeds, first write wins."""
+def append_readings(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
+    """Append the new readings of the landed feeds to the readings table,
+    first write wins, and return them; their count is what was inserted."""
     t = _tables(spark, tables_dir)
-    return ingest.append_readings(_scanned(t), _known_channels(t), t.readings)
+    store = store or _warehouse(spark, tables_dir, [])
+    new = warehouse_staged(ingest.append_readings(_scanned(t), _known_channels(t), store.read("readings")))
+    store.append("readings", new)
+    return new
 
 
 def channel_info_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,11 +380,35 @@ def channel_info_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.channel_info_scan(_tables(spark, tables_dir).channel_docs)
 
 
-def upsert_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The channel registry after merging the landed metadata documents."""
+def upsert_channels(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
+    """The channels table after merging the landed metadata documents into
+    it. Refused documents are listed in ``rejected_channels`` with a reason."""
     t = _tables(spark, tables_dir)
-    merged, _ = ingest.upsert_channels(t.channels, feeds.channel_info_scan(t.channel_docs))
-    return merged
+    store = store or _warehouse(spark, tables_dir, ["channels"])
+    merged, rejected = ingest.upsert_channels(store.read("channels"), feeds.channel_info_scan(t.channel_docs))
+    store.overwrite("channels", warehouse_staged(merged))
+    store.replace_partitions("rejected_channels", rejected, batch_id="landed")
+    return store.read("channels")
+
+
+def document_quarantine(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
+    """The stored quarantine after adding every landed document that cannot be used."""
+    t = _tables(spark, tables_dir)
+    return storage.quarantine_documents(store or _warehouse(spark, tables_dir, []), feeds.unusable_documents(t.feed_docs, t.channel_docs))
+
+
+def polling_plan(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How often and for how many entries each enabled target should be polled."""
+    t = _tables(spark, tables_dir)
+    return polling.polling_plan(t.poll_targets, t.readings, as_of)
+
+
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of entries lost between polls, after storing the landed feeds."""
+    t = _tables(spark, tables_dir)
+    known, scanned = _known_channels(t), _scanned(t)
+    stored = t.readings.unionByName(warehouse_staged(ingest.append_readings(scanned, known, t.readings)))
+    return polling.refetch_plan(stored, feeds.channel_info_scan(t.channel_docs), ingest.reject_readings(scanned, known))
 
 
 def changed_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,14 +424,16 @@ def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Jobs that write: each works on a fresh warehouse in the shared folder,
-# loaded from the given tables, and returns what the operation produced.
+# Jobs that write: each works on a fresh warehouse in the shared folder and
+# returns what the operation produced. Tables it rewrites are loaded from the
+# given ones; readings are copied only where old ones are moved.
 # ---------------------------------------------------------------------------
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, names) -> Warehouse:
     session.prepare(spark)
-    store = Warehouse(spark, session.fresh_dir(spark, "warehouse"))
+    history = None if "readings" in names else tables_dir
+    store = Warehouse(spark, session.fresh_dir(spark, "warehouse"), history)
     return store.import_tables(tables_dir, names)
 
 
@@ -426,7 +456,7 @@ def append_quality(
 
 def merge_rollups(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The rollups table after merging the recent hourly and daily rollups."""
-    store = _warehouse(spark, tables_dir, ["readings", "rollups"])
+    store = _warehouse(spark, tables_dir, ["rollups"])
     readings = store.read("readings")
     grids = rollups.recent_grids(as_of)
     fresh = rollups.recent_rollup(readings, "HOURLY", as_of).unionByName(rollups.recent_rollup(readings, "DAILY", as_of))
@@ -435,7 +465,7 @@ def merge_rollups(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
 
 def backfill_rollups(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The rollups table after rebuilding all calendar rollups of the history."""
-    store = _warehouse(spark, tables_dir, ["readings", "rollups"])
+    store = _warehouse(spark, tables_dir, ["rollups"])
     return storage.backfill_rollups(store, as_of)
 
 
@@ -443,7 +473,7 @@ def late_data_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly and daily rollups of exactly the periods the landed entries
     touch, recomputed with the new readings and merged into the table."""
     t = _tables(spark, tables_dir)
-    store = _warehouse(spark, tables_dir, ["readings", "rollups"])
+    store = _warehouse(spark, tables_dir, ["rollups"])
     known = _known_channels(t)
     scanned = _scanned(t)
     readings = store.read("readings")
@@ -480,7 +510,7 @@ def ingest_run(spark: SparkSession, tables_dir: str, store: Warehouse | None = N
     and channel polled for a feed. Without a lasting ``store`` the stored
     state starts from the given tables."""
     t = _tables(spark, tables_dir)
-    store = store or _warehouse(spark, tables_dir, ["channels", "readings", "rollups", "quality", "run_log"])
+    store = store or _warehouse(spark, tables_dir, ["channels", "rollups", "quality", "run_log"])
     return ingest_plan.run_ingest(store, t.poll_targets, t.channel_docs, t.feed_docs)
 
 
@@ -501,6 +531,36 @@ def sql_surface(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Dat
     )
 
 
+def rollup_periods(
+    spark: SparkSession,
+    tables_dir: str,
+    grain: str = "hourly",
+    start: str = "2026-12-24 00:30:00",
+    end: str = "2026-12-31 02:00:00",
+) -> DataFrame:
+    """Anchored period statistics through the SQL table function of that name."""
+    from fieldline.plans import sql_surface as surface
+
+    surface.register(spark, tables_dir, AS_OF)
+    return spark.sql(
+        "SELECT * FROM rollup_periods(:grain, CAST(:start AS TIMESTAMP), CAST(:end AS TIMESTAMP))",
+        args={"grain": grain, "start": start, "end": end},
+    )
+
+
+def channel_report(spark: SparkSession, tables_dir: str, ids: list[int] | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Every labelled field of all channels, or of those in ``ids``, over 30 days."""
+    t = _tables(spark, tables_dir)
+    return comparisons.channel_report(t.channels, t.readings, as_of, ids)
+
+
+def lagged_correlation(
+    spark: SparkSession, tables_dir: str, reference: int = FOCUS_CHANNEL, field_no: int = 1, as_of: str = AS_OF
+) -> DataFrame:
+    """How closely each channel follows the reference channel, 0 to 24 hours later."""
+    return comparisons.lagged_correlation(_tables(spark, tables_dir).readings, reference, field_no, as_of)
+
+
 def rollup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rollup rows whose reading count no longer matches the readings."""
     t = _tables(spark, tables_dir)

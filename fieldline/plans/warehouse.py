@@ -10,6 +10,7 @@ Layout (partition columns are derived, never stored twice):
   instead of appending them twice;
 - ``run_log`` by ``run_id``, so a run's rows are merged without reading others;
 - ``channels`` unpartitioned: one row per device;
+- ``document_quarantine`` unpartitioned: unusable documents with their bodies;
 - ``archive`` like ``readings``; ``quarantine`` and ``rejected_channels``
   by ``batch_id``.
 
@@ -46,8 +47,20 @@ REJECTED_CHANNELS = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+DOCUMENT_QUARANTINE = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("channel_id", T.LongType()),
+        T.StructField("polled_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
 
-SCHEMAS = {**schemas.TABLES, "archive": schemas.READINGS, "quarantine": QUARANTINE, "rejected_channels": REJECTED_CHANNELS}
+SCHEMAS = {**schemas.TABLES, "archive": schemas.READINGS, "quarantine": QUARANTINE, "rejected_channels": REJECTED_CHANNELS, "document_quarantine": DOCUMENT_QUARANTINE}
 
 # Partition columns of each table, with how they are derived and typed.
 LAYOUT = {
@@ -65,11 +78,16 @@ LAYOUT = {
 
 
 class Warehouse:
-    """The stored tables under ``root`` (a shared, cluster-visible folder)."""
+    """The stored tables under ``root`` (a shared, cluster-visible folder).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``history`` may name a folder of flat tables whose readings came before
+    those stored here: they are read in place, never copied.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.history = history
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -80,6 +98,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns; partition columns are typed
         from the layout, never inferred. A missing table reads as empty."""
+        if name == "readings" and self.history:
+            before = flat.read(self.spark, self.history, name)
+            return before.unionByName(self._stored(name)) if self.exists(name) else before
+        return self._stored(name)
+
+    def _stored(self, name: str) -> DataFrame:
         schema = SCHEMAS[name]
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)

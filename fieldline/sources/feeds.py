@@ -134,3 +134,38 @@ def channel_info_scan(channel_docs: DataFrame) -> DataFrame:
         *[F.col(f"_v.field{n}").alias(f"field{n}_name") for n in range(1, 9)],
         parsing.integer_id(F.col("_v.last_entry_id")).alias("last_entry_id"),
     )
+
+
+def unusable_documents(feed_docs: DataFrame, channel_docs: DataFrame) -> DataFrame:
+    """Landed documents that cannot be used, as they came, with their source
+    and the first reason that applies: http_status, no_body, invalid_json,
+    wrong_shape or bad_name.
+
+    A body must be exactly one JSON value. Placed in an array and in an
+    object, it leaves both valid only then: text after the value would break
+    one of them. An object that names a key twice counts as invalid.
+    """
+    common = ["doc_id", "run_id", "channel_id", "polled_at", "http_status", "body"]
+    docs = feed_docs.select(F.lit("feed_docs").alias("source"), "kind", *common).unionByName(
+        channel_docs.select(F.lit("channel_docs").alias("source"), F.lit("channel").alias("kind"), *common)
+    )
+    body, kind = F.col("body"), F.col("kind")
+    value = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit("}"))).isNotNull()
+    is_object = F.try_variant_get(value, "$[0]", "map<string,variant>").isNotNull()
+    has_feeds = F.try_variant_get(value, "$[0].feeds", "array<variant>").isNotNull()
+    name = F.try_variant_get(value, "$[0].name", "string")
+    shaped = (
+        F.when(kind.isin("feed", "field"), has_feeds)
+        .when(kind == "last", is_object | body.rlike(r"^\s*null\s*$"))
+        .otherwise(is_object)
+    )
+    reason = (
+        F.when(~F.col("http_status").eqNullSafe(200), "http_status")
+        .when(body.isNull() | body.rlike(r"^\s*$"), "no_body")
+        .when(value.isNull() | ~alone, "invalid_json")
+        .when(~shaped, "wrong_shape")
+        .when((kind == "channel") & (name.isNull() | (F.length(name) > 255)), "bad_name")
+    )
+    found = docs.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return found.select("source", *common[:-1], "reason", "body")
