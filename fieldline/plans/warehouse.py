@@ -119,9 +119,11 @@ class Warehouse:
         names = {f.name for f in schema.fields}
         extra = [T.StructField(n, t) for n, _, t in LAYOUT.get(name, []) if n not in names]
         full = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields] + extra)
-        if not self.exists(name):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path(name))
+        stored = self.spark.read.schema(full).parquet(self.path(name)) if self.exists(name) else self.spark.createDataFrame([], full)
+        if name == "readings" and self.history:
+            before = flat.read(self.spark, self.history, name)
+            return before.withColumn("reading_date", F.to_date("created_at")).unionByName(stored)
+        return stored
 
     def _laid_out(self, name: str, df: DataFrame, batch_id: str | None) -> tuple[DataFrame, list[str]]:
         cols = [f.name for f in SCHEMAS[name].fields]
