@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldline.llm.texts import put_back, set_aside
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Each source is split into so many parts by a hash of its documents, so that
 #: numbering the documents of a large source is spread over many tasks.
@@ -64,12 +66,13 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float
         blocks.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
         .join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-        .select(*(F.col(c).alias(f"b{c}") for c in block), "before", "rate", offset.alias("offset"), "source_size", "target")
+        .select(*(F.col(c).alias(f"_of_{c}") for c in block), F.col("before").alias("_before"), F.col("rate").alias("_rate"), offset.alias("_offset"), "source_size", "target")
     )
     turn = F.row_number().over(Window.partitionBy(*block).orderBy("size", "_tie"))
-    same = [F.col(c).eqNullSafe(F.col(f"b{c}")) for c in block]
-    place = F.col("before") + F.col("_turn")
-    crossed = F.floor(place * F.col("rate") + F.col("offset")) - F.floor((place - 1) * F.col("rate") + F.col("offset"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in block]
+    place = F.col("_before") + F.col("_turn")
+    until = lambda n: F.floor(n * F.col("_rate") + F.col("_offset"))
+    crossed = until(place) - until(place - 1)
     return (
         sized.withColumn("_turn", turn)
         .join(blocks, same[0] & same[1] & same[2])
@@ -79,5 +82,5 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as ``mix`` takes it."""
-    taken = mix(documents, **options).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*documents.columns)
+    taken = mix(set_aside(documents), **options).where("copies > 0")
+    return put_back(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))), documents)

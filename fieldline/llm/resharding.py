@@ -86,9 +86,9 @@ def plan(old: np.ndarray, size: np.ndarray, shards: int) -> np.ndarray:
     return new
 
 
-def _place(documents: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
-    """Documents with their places, and the shards that gain or lose some."""
-    documents = documents.drop("size", "shard", "slot", "file")
+def _place(documents: DataFrame, shards: int) -> tuple[DataFrame, list[int], list[int]]:
+    """Documents with their places, the shards that gain or lose some, and those that stay as they are."""
+    documents = documents.drop("size", "shard", "slot")
     sized = documents.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + OVERHEAD)
     sized = sized.withColumn("_tie", F.xxhash64("doc_id", "text")).withColumn("_block", F.pmod("_tie", F.lit(BLOCKS)))
     blocks = sized.groupBy("old_shard", "_block").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).orderBy("old_shard", "_block").toArrow()
@@ -99,17 +99,18 @@ def _place(documents: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
         own = np.flatnonzero(new == k)
         before[own] = np.cumsum(rows[own]) - rows[own]
         file[own] = np.cumsum(size[own]) // FILE_BYTES
-    columns = {"old_shard": blocks["old_shard"], "_block": blocks["_block"], "shard": pa.array(new, pa.int32()), "file": file, "_before": before}
+    columns = {"old_shard": blocks["old_shard"], "_block": blocks["_block"], "shard": pa.array(new, pa.int32()), "_file": file, "_before": before}
     places = documents.sparkSession.createDataFrame(pa.table(columns))
-    turn = F.expr("row_number() over (partition by shard, file, old_shard, _block order by _tie) - 1")
+    turn = F.expr("row_number() over (partition by shard, _file, old_shard, _block order by _tie) - 1")
     placed = (
         sized.join(F.broadcast(places), ["old_shard", "_block"])
-        .repartition("shard", "file")
+        .repartition("shard", "_file")
         .withColumn("slot", (F.col("_before") + turn).cast("long"))
         .select(*documents.columns, "size", "shard", "slot")
     )
     stays = old == new
-    return placed, sorted({*old[~stays].tolist(), *new[~stays].tolist()})
+    changed = {*old[~stays].tolist(), *new[~stays].tolist()}
+    return placed, sorted(changed), sorted(set(new.tolist()) - changed)
 
 
 def reshard(documents: DataFrame, shards: int = 40) -> DataFrame:
@@ -128,9 +129,11 @@ def reshard(documents: DataFrame, shards: int = 40) -> DataFrame:
 def rewrite(documents: DataFrame, folder: str, shards: int = 40) -> DataFrame:
     """Write the shards that gain or lose documents, each in a folder ``shard=N``.
 
-    Shards that keep exactly what they had need no new files and are left
-    out. Returns what was written, with the columns of ``reshard``.
+    Shards that keep exactly what they had need no new files. Returns all
+    documents with the columns of ``reshard``: those of written shards as the
+    files hold them, the others as they were given.
     """
-    placed, changed = _place(documents, shards)
+    placed, changed, same = _place(documents, shards)
     placed.where(F.col("shard").isin(changed)).write.option("compression", "zstd").partitionBy("shard").parquet(folder)
-    return placed.sparkSession.read.schema(placed.schema).parquet(folder).select(*placed.columns)
+    written = placed.sparkSession.read.schema(placed.schema).parquet(folder).select(*placed.columns)
+    return written.unionByName(placed.where(F.col("shard").isin(same))) if same else written

@@ -24,3 +24,17 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
         .groupBy("text_key")
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     )
+
+
+#: Columns of documents that operators read.
+_READ = ("doc_id", "text", "source", "lang")
+
+
+def set_aside(documents: DataFrame) -> DataFrame:
+    """Documents whose other columns have names that no operator's results have."""
+    return documents.withColumnsRenamed({c: f"_own_{c}" for c in documents.columns if c not in _READ})
+
+
+def put_back(result: DataFrame, documents: DataFrame) -> DataFrame:
+    """Just the columns of ``documents``, from what an operator made of them ``set_aside``."""
+    return result.select(*(F.col(c if c in _READ else f"_own_{c}").alias(c) for c in documents.columns))
