@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldline.llm import bpe, byte_repeats, mixing, quality, simhash
+from fieldline.llm.texts import put_back, set_aside
 from fieldline.session import fresh_dir, prepare
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     labels = prepare(spark).read.parquet(f"{folder}/labels.parquet")
-    return quality.judge(documents, labels).where("kept").select(*documents.columns)
+    return put_back(quality.judge(set_aside(documents), labels).where("kept"), documents)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -32,9 +33,9 @@ def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
     A cut through a character leaves a replacement character. Documents of
     which nothing but white space is left go.
     """
-    cut = byte_repeats.remove_repeated_bytes(documents)
+    cut = byte_repeats.remove_repeated_bytes(set_aside(documents))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
-    cut = cut.withColumn("text", text).where(F.length(F.trim("text")) > 0)
+    cut = put_back(cut.withColumn("text", text).where(F.length(F.trim("text")) > 0), documents)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 
