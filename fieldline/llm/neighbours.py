@@ -27,8 +27,8 @@ DEGREE = 20
 MEETING = 64
 ROUNDS = 6
 #: Nodes that a search remembers, and those it follows at a time.
-BEAM = 160
-STRIDE = 32
+BEAM = 512
+STRIDE = 64
 #: Random planes are laid through the medians of so many vectors at most.
 SAMPLE = 4096
 TREES = 6
@@ -124,7 +124,7 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = met.flatten()
         node = np.repeat(batch.column("node").to_numpy(), sizes)
         other, score, old = (flat.field(k).to_numpy(zero_copy_only=False) for k in ("other", "score", "old"))
-        best = _best(node, other, score - old * 1e-6, DEGREE)
+        best = _best(node, other, score + old * 1e-6, DEGREE)
         starts = np.flatnonzero(np.concatenate(([True], node[best][1:] != node[best][:-1])))
         offsets = pa.array(np.append(starts, len(best)), pa.int32())
         fresh = np.add.reduceat(~old[best].astype(bool), starts, dtype=np.int32)
