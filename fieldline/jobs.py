@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldline import session
 from fieldline.functions import instants
-from fieldline.operators import analytics, comparisons, ingest, operations, polling, reports, rollups
+from fieldline.operators import analytics, comparisons, forecast, ingest, operations, polling, reports, rollups
 from fieldline.plans import ingest_run as ingest_plan
 from fieldline.plans import storage
 from fieldline.plans.warehouse import Warehouse
@@ -561,6 +561,11 @@ def lagged_correlation(
     return comparisons.lagged_correlation(_tables(spark, tables_dir).readings, reference, field_no, as_of)
 
 
+def hourly_forecast(spark: SparkSession, tables_dir: str, field_no: int = 1, as_of: str = "2026-12-30 00:00:00") -> DataFrame:
+    """Each channel's level in every hour of the day from ``as_of``, forecast and observed."""
+    return forecast.hourly_forecast(_tables(spark, tables_dir).readings, field_no, as_of)
+
+
 def rollup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rollup rows whose reading count no longer matches the readings."""
     t = _tables(spark, tables_dir)
