@@ -20,20 +20,33 @@ WINDOW = 8
 def train(documents: DataFrame, labels: DataFrame, sample: int = 2000) -> linear.Model | None:
     """A classifier of good texts, from ``labels`` (doc_id, quality 0 or 1).
 
-    It is fitted on ``sample`` labelled rows, picked by a hash of their id; a
-    fifth of them only calibrate it. None if they don't hold both classes.
+    It is fitted on ``sample`` labelled documents, half of them good as far as
+    there are enough of each class, picked by a hash of their id. A fifth of
+    each class only calibrates it, for the shares that the classes have among
+    all labels. None if the labelled documents don't hold both classes.
     """
     order = F.xxhash64("doc_id")
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = known.orderBy(order, "doc_id").limit(sample)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(order, F.xxhash64("text")).limit(sample)
-    values, truth = linear.features(rows.select("text", "quality"), "quality")
-    truth = np.array(truth, np.float32).reshape(-1, 1)
-    held = np.arange(len(truth)) % 5 == 0
-    if any(len(np.unique(truth[x])) < 2 for x in (held, ~held)):
+    counts = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
+    if len(counts) < 2:
         return None
-    model = linear.fit(values[~held], truth[~held])
-    return linear.calibrate(model, linear.predict(model, values[held])[:, 0], truth[held, 0])
+    most = {k: max(sample // 2, sample - counts[1 - k]) for k in counts}
+    bad, good = (known.where(F.col("quality") == k).orderBy(order, "doc_id").limit(most[k]) for k in (0, 1))
+    text = F.min(F.struct(F.xxhash64("text").alias("hash"), "text")).alias("t")  # one for each id
+    rows = documents.select("doc_id", "text").join(F.broadcast(bad.unionByName(good)), "doc_id").groupBy("doc_id", "quality").agg(text)
+    values, truth = linear.features(rows.orderBy(order, "doc_id").select("t.text", "quality"), "quality")
+    truth = np.array(truth, np.float32)
+    sizes = [int((truth == k).sum()) for k in (0, 1)]
+    if not all(sizes):
+        return None
+    turn = np.where(truth == 1, np.cumsum(truth == 1), np.cumsum(truth == 0)) - 1
+    held = turn % 5 == 0
+    # A class of one row has to serve for both.
+    fitted = ~held | (np.array(sizes)[truth.astype(int)] == 1)
+    model = linear.fit(values[fitted], truth[fitted, None])
+    model = linear.calibrate(model, linear.predict(model, values[held])[:, 0], truth[held])
+    shift = np.log(counts[1] / counts[0]) - np.log(truth[held].sum() / (1 - truth[held]).sum())
+    return model._replace(bias=model.bias + shift)
 
 
 def _counts(data: np.ndarray, bounds: np.ndarray, found: tuple) -> list[np.ndarray]:

@@ -132,6 +132,20 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.judge(docs, labels.limit(0)).where("kept = base_failed").count() == 0
 
 
+def test_rare_bad_labels_still_train_the_classifier(spark):
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 30, "zqx" if i % 500 == 7 else "etaoinsr"), int(i % 500 != 7)) for i in range(3000)]
+    new = [(i, prose(rng, 30, "zqx" if i % 2 else "etaoinsr"), i % 2) for i in range(5000, 5040)]
+    docs = spark.createDataFrame([r[:2] for r in rows + new], "doc_id long, text string")
+    for few in (6, 1):
+        bad = [r for r in rows if not r[2]][:few]
+        labels = spark.createDataFrame([(i, q) for i, _, q in [r for r in rows if r[2]] + bad], "doc_id long, quality int")
+        found = {r.doc_id: r.quality for r in quality.judge(docs, labels).where("doc_id >= 5000").collect()}
+        assert None not in found.values()
+        assert max(found[i] for i, _, odd in new if odd) < min(found[i] for i, _, odd in new if not odd)
+    assert np.mean([found[i] for i, _, odd in new if not odd]) > 0.95
+
+
 def test_languages(spark):
     rng = random.Random(10)
     letters = {"xa": "abcdefg", "xb": "efghijk", "xc": "klmnopé"}
