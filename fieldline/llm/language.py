@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from fieldline.llm import arrays, linear
 
 UNKNOWN = "und"
+#: Training documents of a language, if it has as many, however many languages there are.
+LEAST = 10
 
 
 def held_out() -> Column:
@@ -32,27 +34,29 @@ def codewords(languages: int, longest: int = 15) -> np.ndarray:
         return np.array(splits, np.float32).T.reshape(languages, -1)
     draw = np.random.default_rng(7)
     codes = [draw.integers(0, 2, (languages, max(longest, 4 * languages.bit_length()))) for _ in range(50)]
-    apart = lambda code: ((code[:, None] != code[None]).sum(2) + 999 * np.eye(languages)).min()
-    return max(codes, key=apart).astype(np.float32)
+    apart = lambda code: (code @ (1 - code).T + (1 - code) @ code.T + 999 * np.eye(languages, dtype=np.float32)).min()
+    return max((x.astype(np.float32) for x in codes), key=apart)
 
 
 def train(documents: DataFrame, sample: int = 2000) -> tuple[linear.Model | None, list[str], np.ndarray]:
     """Classifiers of codeword bits, the languages and their codewords.
 
     Fitted on up to ``sample`` documents, as many of each language, that are
-    not held out and picked by a hash of their id.
+    not held out and picked by a hash of their id. Every language counts: with
+    many, the sample grows to ``LEAST`` documents of each, which take 32 KB
+    each in the driver.
     """
     known = documents.where(~held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample // 10).collect()}
+    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
     languages = list(counts)
     if len(languages) < 2:
         return None, languages, np.zeros((len(languages), 0))
-    order, each = F.xxhash64("doc_id"), sample // len(languages)
+    order, each = F.xxhash64("doc_id"), max(LEAST, sample // len(languages))
     # Ids below this hash are about four times those needed, however many there are.
-    below = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, (min(1.0, 4 * each / n) - 0.5) * 2.0**64)))
+    below = documents.sparkSession.createDataFrame([(lang, (min(1.0, 4 * each / n) - 0.5) * 2.0**64) for lang, n in counts.items()], "lang string, below double")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
-    chosen = known.select("doc_id", "lang").where(order <= below[F.col("lang")]).withColumn("turn", turn).where(F.col("turn") <= each).drop("turn")
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").orderBy(order, F.xxhash64("text")).limit(sample)
+    chosen = known.select("doc_id", "lang").join(F.broadcast(below), "lang").where(order <= F.col("below")).withColumn("turn", turn).where(F.col("turn") <= each).select("doc_id", "lang")
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").orderBy(order, F.xxhash64("text")).limit(max(sample, each * len(languages)))
     values, truth = linear.features(rows.select("text", "lang"), "lang")
     codes = codewords(len(languages))
     place = {lang: i for i, lang in enumerate(languages)}
@@ -83,10 +87,10 @@ def identify(documents: DataFrame, sample: int = 2000, margin: float = 0.2) -> D
     """
     added = StructType().add("held_out", "boolean").add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
     model, languages, codes = train(documents, sample)
-    signs = 2 * codes - 1
 
     def decode(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        cost = np.logaddexp(0, -bits[:, None, :] * signs[None]).sum(2)
+        # A bit's loss is log(1 + exp(-score)) where the codeword has a one, and by the score more where it has none.
+        cost = np.logaddexp(0, -bits).sum(1, keepdims=True) + bits @ (1 - codes).T
         share = np.exp(cost.min(1, keepdims=True) - cost)
         share /= share.sum(1, keepdims=True)
         ranked = np.sort(share, 1)

@@ -157,6 +157,15 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(14)
+    words = {f"l{k:03}": prose(rng, 12, "abcdefghijklmnopqrstuvwxyz").split() for k in range(220)}
+    names = [k for k in words for _ in range(12 if k >= "l200" else 14)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words[k], k=30)), k) for i, k in enumerate(names)], "doc_id long, text string, lang string")
+    rare = language.identify(docs).where("held_out and lang >= 'l200'").collect()
+    assert np.mean([r.lang == r.lang_pred for r in rare]) > 0.8
+
+
 def test_shards_are_even_and_gapless(spark):
     rng = random.Random(11)
     rows = [(i, "ü" * rng.randint(0, 200), i % 5) for i in range(3000)] + [(1, None, 0)] * 3
