@@ -2,17 +2,19 @@
 
 Equal vectors are one node. Nodes that fall on the same side of random planes
 start as neighbours; then, round by round, the neighbours of each node are
-introduced to each other and every node keeps the nearest it has met. A search
-starts at nodes beside the query and follows the graph to ever nearer nodes
-until none of its best is left to follow.
+introduced to each other and every node keeps the nearest it has met, until
+hardly any is new. A search starts at nodes beside the query and follows the
+graph to ever nearer nodes until none of its best is left to follow. It then
+follows twice as many, and ends when that brings no nearer answer.
 
-Both run on vectors of unit length rounded to one byte a component; the
-answers are ranked by exact cosines of the original vectors.
+Both run on vectors of unit length rounded to one byte a component; the answers are ranked
+by exact cosines of the original vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +27,16 @@ from fieldline.session import shared_dir
 #: Neighbours of a node, and most of them that meet in one group.
 DEGREE = 20
 MEETING = 64
-ROUNDS = 6
-#: Nodes that a search remembers, and those it follows at a time.
-BEAM = 512
-STRIDE = 64
+#: The graph is done when a smaller share of all neighbours is new.
+NEW = 0.01
+#: Nodes that a search follows before it first looks whether more bring nearer answers.
+WIDTH = 512
 #: Random planes are laid through the medians of so many vectors at most.
 SAMPLE = 4096
 TREES = 6
 LEAF = 48
 
-_GRAPH = "node long, near array<long>, score array<float>, fresh int"
+_GRAPH = "node long, near array<long>, score array<double>, fresh int"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -59,15 +61,17 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([c.tobytes() for c in codes.astype(np.int8)], pa.binary())], ["node", "code"])
 
 
-def _unit(codes: list[bytes]) -> np.ndarray:
-    x = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
+def _unit(codes: pa.Array) -> np.ndarray:
+    """The unit vectors of ``codes`` (binary, of one length, none null), a row each."""
+    ends = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset : codes.offset + len(codes) + 1]
+    x = np.frombuffer(codes.buffers()[2], np.int8)[ends[0] : ends[-1]].reshape(len(codes), -1).astype(np.float32)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _leaves(codes: DataFrame, rows: int) -> DataFrame:
     """node, code and leaf: which of the cells of random planes each node is in, for each tree."""
     depth = max(0, int(np.ceil(np.log2(max(1, rows / LEAF)))))
-    sample = codes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).toArrow()["code"].to_pylist()
+    sample = codes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).toArrow()["code"].cast(pa.binary()).combine_chunks()
     known = _unit(sample)
     planes = np.random.default_rng(5).standard_normal((TREES, known.shape[1], depth)).astype(np.float32)
     middles = [np.median(known @ p, 0) for p in planes]
@@ -75,7 +79,7 @@ def _leaves(codes: DataFrame, rows: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = _unit(batch.column("code").to_pylist())
+                x = _unit(batch.column("code"))
                 for tree in range(TREES):
                     leaf = ((x @ planes[tree] > middles[tree]) @ (1 << np.arange(depth))).astype(np.int64) * TREES + tree
                     yield pa.RecordBatch.from_arrays([pa.array(leaf), *batch.columns], ["leaf", "node", "code"])
@@ -91,9 +95,10 @@ def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(flat):
             continue
         nodes, least = (flat.field(k).to_numpy() for k in ("node", "least"))
-        x, found = _unit(flat.field("code").to_pylist()), []
+        x, found = _unit(flat.field("code")), []
         for low, high in zip(bounds - bounds[0], bounds[1:] - bounds[0]):
-            score = x[low:high] @ x[low:high].T
+            own = x[low:high].astype(np.float64)
+            score = own @ own.T
             np.fill_diagonal(score, -2)
             score[score <= least[low:high, None]] = -2
             best = np.argpartition(-score, min(8, high - low - 1), 1)[:, :8]
@@ -124,7 +129,7 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = met.flatten()
         node = np.repeat(batch.column("node").to_numpy(), sizes)
         other, score, old = (flat.field(k).to_numpy(zero_copy_only=False) for k in ("other", "score", "old"))
-        best = _best(node, other, score + old * 1e-6, DEGREE)
+        best = _best(node, other, score + old * 1e-12, DEGREE)
         starts = np.flatnonzero(np.concatenate(([True], node[best][1:] != node[best][:-1])))
         offsets = pa.array(np.append(starts, len(best)), pa.int32())
         fresh = np.add.reduceat(~old[best].astype(bool), starts, dtype=np.int32)
@@ -134,7 +139,7 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _meet(members: DataFrame, by: list[str]) -> DataFrame:
     member = F.struct("node", "code", "least")
-    return members.groupBy(*by).agg(F.collect_list(member).alias("members")).where(F.size("members") > 1).select("members").mapInArrow(_introduce, "node long, other long, score float")
+    return members.groupBy(*by).agg(F.collect_list(member).alias("members")).where(F.size("members") > 1).select("members").mapInArrow(_introduce, "node long, other long, score double")
 
 
 def _merge(met: DataFrame, graph: DataFrame | None) -> DataFrame:
@@ -155,70 +160,79 @@ def neighbour_graph(codes: DataFrame, leaves: DataFrame, rows: int) -> DataFrame
     """NN-descent over ``codes`` (node, code): node, near and score, nearest first.
 
     A node with many neighbours, near or far, has them meet in groups of
-    about ``MEETING`` that change from round to round. It ends when under one
-    neighbour in twenty is new, or after ``ROUNDS``.
+    about ``MEETING`` that change from round to round. Every new neighbour is
+    nearer than the one it replaces, so they become few, however many nodes
+    there are; it ends when their share is under ``NEW``.
     """
     size = Window.partitionBy("leaf")
     part = F.pmod(F.xxhash64("node"), F.ceil(F.count("*").over(size) / (2 * LEAF)))
-    graph = _merge(_meet(leaves.withColumn("least", F.lit(-2.0).cast("float")).withColumn("part", part), ["leaf", "part"]), None)
-    for turn in range(ROUNDS):
-        worst = F.when(F.size("score") < DEGREE, F.lit(-2.0).cast("float")).otherwise(F.element_at("score", -1)).alias("least")
-        known = codes.join(graph.select("node", worst), "node", "left").withColumn("least", F.coalesce("least", F.lit(-2.0).cast("float")))
+    graph = _merge(_meet(leaves.withColumn("least", F.lit(-2.0)).withColumn("part", part), ["leaf", "part"]), None)
+    for turn in count():
+        worst = F.when(F.size("score") < DEGREE, F.lit(-2.0)).otherwise(F.element_at("score", -1)).alias("least")
+        known = codes.join(graph.select("node", worst), "node", "left").withColumn("least", F.coalesce("least", F.lit(-2.0)))
         degree = F.count("*").over(Window.partitionBy("at"))
         part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(degree / MEETING))
         graph = _merge(_meet(_both_ways(graph).withColumn("part", part).join(known, "node"), ["at", "part"]), graph)
-        if (graph.agg(F.sum("fresh")).first()[0] or 0) < 0.05 * DEGREE * rows:
-            break
-    return graph
+        if (graph.agg(F.sum("fresh")).first()[0] or 0) < NEW * DEGREE * rows:
+            return graph
 
 
-def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score what a search has reached and keep its best nodes."""
-    for batch in batches:
-        rows = []
-        for query, code, beam, reached in zip(*(batch.column(n).to_pylist() for n in ("query", "query_code", "beam", "reached"))):
-            node = np.array([b["node"] for b in beam or []], np.int64)
-            score = np.array([b["score"] for b in beam or []], np.float32)
-            done = np.ones(len(node), bool)
-            if reached:
-                new, first = np.unique(np.array([r["node"] for r in reached]), return_index=True)
-                fresh = ~np.isin(new, node)
-                new, first = new[fresh], first[fresh]
-                if len(new):
-                    near = _unit([reached[i]["code"] for i in first]) @ _unit([code])[0]
-                    node, score, done = np.concatenate((node, new)), np.concatenate((score, near)), np.concatenate((done, np.zeros(len(new), bool)))
-            followed = {b["node"] for b in beam or [] if b["done"]}
-            done = np.array([n in followed for n in node.tolist()], bool)
-            best = np.lexsort((node, -score))[:BEAM]
-            rows.append((query, code, [{"node": int(node[i]), "score": float(score[i]), "done": bool(done[i])} for i in best]))
-        if rows:
-            beam = pa.list_(pa.struct([("node", pa.int64()), ("score", pa.float32()), ("done", pa.bool_())]))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.binary(), beam))], ["query", "query_code", "beam"])
-
-
-_BEAM = "query long, query_code binary, beam array<struct<node: long, score: float, done: boolean>>"
-
-
-def search(graph: DataFrame, codes: DataFrame, starts: DataFrame, queries: DataFrame) -> DataFrame:
+_STATE = "query long, query_code binary, width int, best array<long>, beam array<struct<node: long, score: double, done: boolean>>, ahead array<long>"
+
+
+def _advance(most: int) -> Callable:
+    """Score what a search has reached, keep its best nodes and choose those to follow next."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own, rows = _unit(batch.column("query_code")).astype(np.float64), []
+            for i, (width, best) in enumerate(zip(batch.column("width").to_pylist(), batch.column("best").to_pylist())):
+                beam, reached = (batch.column(k)[i].values for k in ("beam", "reached"))
+                node, score, done = (beam.field(k).to_numpy(zero_copy_only=False) for k in ("node", "score", "done"))
+                if reached is not None and len(reached):
+                    new, first = np.unique(reached.field("node").to_numpy(), return_index=True)
+                    near = (_unit(reached.field("code")) @ own[i])[first]
+                    fresh = ~np.isin(new, node)
+                    node, score, done = (np.concatenate(x) for x in ((node, new[fresh]), (score, near[fresh]), (done, np.zeros(fresh.sum(), bool))))
+                order = np.lexsort((node, -score))[: 2 * width]
+                node, score, done = node[order], score[order], done[order].astype(bool)
+                ahead = np.flatnonzero(~done[:width])
+                if not len(ahead) and best != node[: most + 1].tolist():
+                    best, width = node[: most + 1].tolist(), 2 * width
+                    ahead = np.flatnonzero(~done[:width])
+                ahead = ahead[: width // 4]
+                done[ahead] = True
+                kept = pa.StructArray.from_arrays([pa.array(node), pa.array(score), pa.array(done)], ["node", "score", "done"])
+                rows.append((width, best, kept, node[ahead]))
+            width, best, beam, ahead = zip(*rows)
+            lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]), pa.int32()), pa.concat_arrays([pa.array(k) for k in x])) for x in (beam, ahead)]
+            new = [pa.array(width, pa.int32()), pa.array(best, pa.list_(pa.int64())), *lists]
+            yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("query_code"), *new], ["query", "query_code", "width", "best", "beam", "ahead"])
+
+    return run
+
+
+def search(graph: DataFrame, codes: DataFrame, starts: DataFrame, queries: DataFrame, most: int) -> DataFrame:
     """Greedy search: query and beam, the best nodes found, for each of ``queries`` (query, query_code).
 
-    ``starts`` (query, node) says where each search begins. In each round
-    every search follows the ``STRIDE`` nearest nodes it hasn't followed yet.
+    ``starts`` (query, node) says where each search begins. A search follows
+    its nearest ``WIDTH`` nodes, a quarter of them in a round. Then it doubles
+    that number until its nearest ``most`` besides itself stay the same.
     """
     ways = _both_ways(graph).select(F.col("at"), F.col("node").alias("to")).checkpoint()
-    state = queries.withColumn("beam", F.expr("cast(null as array<struct<node: long, score: float, done: boolean>>)"))
-    reached = starts
+    empty = "cast(array() as array<struct<node: long, score: double, done: boolean>>) as beam"
+    state = queries.selectExpr("query", "query_code", f"{WIDTH} as width", "cast(array() as array<long>) as best", empty)
+    reached = starts.distinct()
     while True:
         seen = reached.join(codes, "node").groupBy("query").agg(F.collect_list(F.struct("node", "code")).alias("reached"))
-        state = state.join(seen, "query", "left").select("query", "query_code", "beam", "reached").mapInArrow(_advance, _BEAM).checkpoint()
-        ahead = F.slice(F.filter("beam", lambda b: ~b["done"]), 1, STRIDE)
-        nodes = state.select("query", F.explode(ahead).alias("b")).select("query", F.col("b.node").alias("at"))
+        state = state.join(seen, "query", "left").select("query", "query_code", "width", "best", "beam", "reached").mapInArrow(_advance(most), _STATE).checkpoint()
+        nodes = state.select("query", F.explode("ahead").alias("at"))
         if nodes.isEmpty():
             return state
-        reached = nodes.join(ways, "at").select("query", F.col("to").alias("node")).distinct()
-        followed = F.transform(ahead, lambda b: b["node"])
-        mark = F.transform("beam", lambda b: F.struct(b["node"].alias("node"), b["score"].alias("score"), (b["done"] | F.array_contains("followed", b["node"])).alias("done")))
-        state = state.withColumn("followed", followed).withColumn("beam", mark).drop("followed")
+        known = state.select("query", F.explode("beam.node").alias("node"))
+        reached = nodes.join(ways, "at").select("query", F.col("to").alias("node")).distinct().join(known, ["query", "node"], "left_anti")
 
 
 def nearest(vectors: DataFrame, asked: Column, most: int = 5) -> DataFrame:
@@ -239,15 +253,15 @@ def nearest(vectors: DataFrame, asked: Column, most: int = 5) -> DataFrame:
     first = rows.dropDuplicates(["node", "vec_id"]).withColumn("turn", turn).where(F.col("turn") <= most + 1)
     members = first.select("node", "vec_id", "embedding")
     codes = first.where("turn = 1").select("node", "embedding").mapInArrow(_codes, "node long, code binary").checkpoint()
-    if not (count := codes.count()):
+    if not (size := codes.count()):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    leaves = _leaves(codes, count).checkpoint()
-    graph = neighbour_graph(codes, leaves, count)
+    leaves = _leaves(codes, size).checkpoint()
+    graph = neighbour_graph(codes, leaves, size)
     queries = rows.where(asked).select("vec_id", "node", "embedding").dropDuplicates(["vec_id", "node"])
     found = queries.select("node").distinct()
     begin = graph.join(found, "node", "left_semi").select(F.col("node").alias("query"), F.explode("near").alias("node"))
     begin = begin.unionByName(found.select(F.col("node").alias("query"), "node"))
-    beams = search(graph, codes, begin, found.join(codes, "node").select(F.col("node").alias("query"), F.col("code").alias("query_code")))
+    beams = search(graph, codes, begin, found.join(codes, "node").select(F.col("node").alias("query"), F.col("code").alias("query_code")), most)
     close = beams.select(F.col("query"), F.explode(F.slice("beam", 1, 8 * most)).alias("b")).select("query", F.col("b.node").alias("node"))
     pairs = (
         queries.select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"), F.col("embedding").alias("own"))
