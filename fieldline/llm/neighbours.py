@@ -7,7 +7,7 @@ hardly any is new. A search starts at nodes beside the query and follows the
 graph to ever nearer nodes until none of its best is left to follow. It then
 follows twice as many, and ends when that brings no nearer answer.
 
-Both run on vectors of unit length rounded to one byte a component; the answers are ranked
+Both run on vectors of unit length in single precision; the answers are ranked
 by exact cosines of the original vectors.
 """
 
@@ -31,6 +31,8 @@ MEETING = 64
 NEW = 0.01
 #: Nodes that a search follows before it first looks whether more bring nearer answers.
 WIDTH = 512
+#: More than the rounding of unit vectors can change a cosine.
+ROUNDING = 1e-6
 #: Random planes are laid through the medians of so many vectors at most.
 SAMPLE = 4096
 TREES = 6
@@ -57,15 +59,13 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x = batch.column("embedding").flatten().to_numpy().reshape(batch.num_rows, -1)
             x = x / np.abs(x).max(1, keepdims=True)
             x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            codes = np.rint(x * (127 / np.abs(x).max(1, keepdims=True)))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([c.tobytes() for c in codes.astype(np.int8)], pa.binary())], ["node", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([c.tobytes() for c in x.astype(np.float32)], pa.binary())], ["node", "code"])
 
 
 def _unit(codes: pa.Array) -> np.ndarray:
     """The unit vectors of ``codes`` (binary, of one length, none null), a row each."""
     ends = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset : codes.offset + len(codes) + 1]
-    x = np.frombuffer(codes.buffers()[2], np.int8)[ends[0] : ends[-1]].reshape(len(codes), -1).astype(np.float32)
-    return x / np.linalg.norm(x, axis=1, keepdims=True)
+    return np.frombuffer(codes.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.float32).reshape(len(codes), -1)
 
 
 def _leaves(codes: DataFrame, rows: int) -> DataFrame:
@@ -262,7 +262,9 @@ def nearest(vectors: DataFrame, asked: Column, most: int = 5) -> DataFrame:
     begin = graph.join(found, "node", "left_semi").select(F.col("node").alias("query"), F.explode("near").alias("node"))
     begin = begin.unionByName(found.select(F.col("node").alias("query"), "node"))
     beams = search(graph, codes, begin, found.join(codes, "node").select(F.col("node").alias("query"), F.col("code").alias("query_code")), most)
-    close = beams.select(F.col("query"), F.explode(F.slice("beam", 1, 8 * most)).alias("b")).select("query", F.col("b.node").alias("node"))
+    # All that could be among the nearest by their exact cosines; the query's own node is one of the first.
+    least = F.coalesce(F.try_element_at("beam", F.lit(most + 1))["score"], F.lit(-2.0)) - ROUNDING
+    close = beams.withColumn("least", least).select("query", F.explode("beam").alias("b"), "least").where("b.score >= least").select("query", F.col("b.node").alias("node"))
     pairs = (
         queries.select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"), F.col("embedding").alias("own"))
         .join(close, "query")

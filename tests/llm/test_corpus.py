@@ -204,6 +204,16 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * len(found)
 
 
+def test_nearest_of_almost_equal_vectors(spark):
+    rng = np.random.default_rng(15)
+    x = (rng.standard_normal(32) + 0.003 * rng.standard_normal((1200, 32))).astype(np.float32)
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(docs, F.col("vec_id") % 50 == 0).collect()
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    best = {q: set(np.argsort(-(unit @ unit[q]))[:6].tolist()) - {q} for q in range(0, 1200, 50)}
+    assert len(found) == 5 * len(best) and np.mean([r.vec_id in best[r.query_id] for r in found]) > 0.95
+
+
 def test_tool_calls(spark):
     """The conversation is made up for the test."""
     schemas = {"add": {"type": "object", "required": ["n"], "properties": {"n": {"type": "integer"}}, "additionalProperties": False}}
