@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldline.llm import bpe, byte_repeats, language, mixing, neighbours, quality, resharding, simhash, word_repeats
+from fieldline.llm import bpe, byte_repeats, exact_copies, language, mixing, neighbours, quality, resharding, simhash, word_repeats
 from fieldline.session import fresh_dir, prepare
 
 
@@ -88,3 +88,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays of each group of equal texts."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return exact_copies.exact_copies(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldline.llm import bpe, language, mixing, neighbours, quality, resharding, simhash
 from fieldline.llm.byte_repeats import remove_repeated_bytes
+from fieldline.llm.exact_copies import exact_copies
+from fieldline.llm.periodic_runs import collapse_runs
 from fieldline.llm.tool_calls import link_tool_calls
 from fieldline.llm.word_repeats import remove_repeated_words
 
@@ -45,6 +47,8 @@ def labels(spark):
 OPERATORS = {
     "bytes": lambda d, _: remove_repeated_bytes(d),
     "words": lambda d, _: remove_repeated_words(d),
+    "runs": lambda d, _: collapse_runs(d),
+    "copies": lambda d, _: exact_copies(d),
     "quality": quality.judge,
     "language": lambda d, _: language.identify(d),
     "mix": lambda d, _: mixing.mix(d),
