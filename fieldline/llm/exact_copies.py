@@ -58,7 +58,7 @@ def exact_copies(documents: DataFrame, bits: int = 128) -> DataFrame:
         if shared.isEmpty():
             break
     recipe = F.transform(_chunks(F.col("text")), lambda chunk: _identifier(chunk, seed, bits))
-    listed = lowered.withColumn("text_sha256", F.sha2("text", 256)).withColumn("_recipe", recipe).drop("text")
+    listed = lowered.withColumn("text_sha256", F.sha2("text", 256)).withColumn("_recipe", recipe).drop("text").checkpoint()
     groups = listed.groupBy("_recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     kept = F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False))
     return listed.join(groups, "_recipe").withColumn("kept", kept).drop("_recipe")
