@@ -3,9 +3,9 @@ channel-metadata documents.
 
 Each response is one row with its HTTP status and raw body. Bodies are
 decoded with ``from_json`` against a schema whose scalars are all strings,
-so one bad value cannot spoil a document: numbers keep their literal text,
-absent keys and JSON nulls are null and unknown keys are ignored. Decoding is
-a per-row expression; documents are spread over all tasks.
+so one bad value cannot spoil a document: numbers keep their literal text
+(``json_text``), absent keys and JSON nulls are null and unknown keys are
+ignored. Decoding is a per-row expression; documents are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from fieldline import schemas
 from fieldline.functions import parsing
+from fieldline.sources.json_text import OPTIONS, is_one_value, quoted_numbers
 
 ENTRY = T.StructType([T.StructField(k, T.StringType()) for k in schemas.ENTRY_TEXT_KEYS])
 
@@ -25,12 +26,6 @@ ENTRY = T.StructType([T.StructField(k, T.StringType()) for k in schemas.ENTRY_TE
 FEED_BODY = T.StructType(
     [T.StructField("feeds", T.ArrayType(ENTRY)), *ENTRY.fields, T.StructField("_corrupt", T.StringType())]
 )
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
 
 CHANNEL_BODY = T.StructType(
     [
@@ -49,26 +44,20 @@ def _is_json_null(body: Column) -> Column:
     return body.rlike(r"^\s*null\s*$")
 
 
-def _goes_on(body: Column) -> Column:
-    """Whether something other than white space follows the last brace, which
-    the decoder, content with the first value, would not notice."""
-    return ~body.rlike(r"\}\s*$")
-
-
 def _decoded(feed_docs: DataFrame) -> DataFrame:
     """Each document with its entries (the ``feeds`` list, or the bare entry
     of a last-entry document) and the reason it is unreadable, if any. The
     body is decoded once, in one projection."""
     body = F.col("body")
-    decoded = feed_docs.select("*", F.from_json(body, FEED_BODY, _JSON_OPTIONS).alias("_doc"))
+    decoded = feed_docs.select("*", F.from_json(quoted_numbers(body), FEED_BODY, OPTIONS).alias("_doc"))
     doc = F.col("_doc")
     bare = F.array(F.struct(*[doc[k].alias(k) for k in schemas.ENTRY_TEXT_KEYS]))
     is_last = F.col("kind") == "last"
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
-        .when(body.isNull() | (F.trim(body) == ""), F.lit("empty_body"))
+        .when(body.isNull() | body.rlike(r"^\s*$"), F.lit("empty_body"))
         .when(is_last & _is_json_null(body), F.lit(None))
-        .when(doc.isNull() | doc["_corrupt"].isNotNull() | _goes_on(body), F.lit("invalid_json"))
+        .when(doc.isNull() | doc["_corrupt"].isNotNull() | ~is_one_value(body), F.lit("invalid_json"))
         .when(~is_last & doc["feeds"].isNull(), F.lit("no_feeds_array"))
     )
     entries = F.when(is_last & ~_is_json_null(body), bare).when(~is_last, doc["feeds"])
@@ -115,8 +104,8 @@ def feed_quarantine(feed_docs: DataFrame) -> DataFrame:
 def channel_info_scan(channel_docs: DataFrame) -> DataFrame:
     """Typed channel metadata of every 200 response whose body is a JSON
     object. The channel id is the requested one, not the body's."""
-    doc = F.from_json(F.col("body"), CHANNEL_BODY, _JSON_OPTIONS)
-    decoded = channel_docs.select("doc_id", "channel_id", "polled_at", "http_status", doc.alias("_d"), (~_goes_on(F.col("body"))).alias("_whole"))
+    doc = F.from_json(quoted_numbers(F.col("body")), CHANNEL_BODY, OPTIONS)
+    decoded = channel_docs.select("doc_id", "channel_id", "polled_at", "http_status", doc.alias("_d"), is_one_value(F.col("body")).alias("_whole"))
     ok = (F.col("http_status") == 200) & F.col("_d").isNotNull() & F.col("_d._corrupt").isNull() & F.col("_whole")
     # Exploding a one-element array of the valid document keeps the
     # validity filter above the decode, which is then evaluated once.
@@ -140,21 +129,15 @@ def unusable_documents(feed_docs: DataFrame, channel_docs: DataFrame) -> DataFra
     """Landed documents that cannot be used, as they came, with their source
     and the first reason that applies: http_status, no_body, invalid_json,
     wrong_shape or bad_name.
-
-    A body must be exactly one JSON value. Placed in an array and in an
-    object, it leaves both valid only then: text after the value would break
-    one of them. An object that names a key twice counts as invalid.
     """
     common = ["doc_id", "run_id", "channel_id", "polled_at", "http_status", "body"]
     docs = feed_docs.select(F.lit("feed_docs").alias("source"), "kind", *common).unionByName(
         channel_docs.select(F.lit("channel_docs").alias("source"), F.lit("channel").alias("kind"), *common)
     )
     body, kind = F.col("body"), F.col("kind")
-    value = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit("}"))).isNotNull()
-    is_object = F.try_variant_get(value, "$[0]", "map<string,variant>").isNotNull()
-    has_feeds = F.try_variant_get(value, "$[0].feeds", "array<variant>").isNotNull()
-    name = F.try_variant_get(value, "$[0].name", "string")
+    is_object = body.rlike(r"^\s*\{")
+    has_feeds = is_object & F.from_json(body, "feeds array<string>", OPTIONS)["feeds"].isNotNull()
+    name = F.from_json(body, "name string", OPTIONS)["name"]
     shaped = (
         F.when(kind.isin("feed", "field"), has_feeds)
         .when(kind == "last", is_object | body.rlike(r"^\s*null\s*$"))
@@ -163,7 +146,7 @@ def unusable_documents(feed_docs: DataFrame, channel_docs: DataFrame) -> DataFra
     reason = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_status")
         .when(body.isNull() | body.rlike(r"^\s*$"), "no_body")
-        .when(value.isNull() | ~alone, "invalid_json")
+        .when(~is_one_value(body), "invalid_json")
         .when(~shaped, "wrong_shape")
         .when((kind == "channel") & (name.isNull() | (F.length(name) > 255)), "bad_name")
     )
