@@ -15,7 +15,7 @@ from fieldline import session
 from fieldline.functions import instants
 from fieldline.operators import analytics, comparisons, forecast, ingest, operations, polling, reports, rollups
 from fieldline.plans import ingest_run as ingest_plan
-from fieldline.plans import storage
+from fieldline.plans import ledger, storage
 from fieldline.plans.warehouse import Warehouse
 from fieldline.plans.warehouse import staged as warehouse_staged
 from fieldline.sources import feeds
@@ -514,6 +514,21 @@ def ingest_run(spark: SparkSession, tables_dir: str, store: Warehouse | None = N
     return ingest_plan.run_ingest(store, t.poll_targets, t.channel_docs, t.feed_docs)
 
 
+def resumable_ingest(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
+    """The ledger of the landed window's ingest: what each step did for each run.
+
+    Started again on the same store after a break, it first finishes what was
+    begun and then takes the runs that aren't finished, none of them twice.
+    """
+    t = _tables(spark, tables_dir)
+    store = store or _warehouse(spark, tables_dir, ["channels", "rollups", "quality", "run_log"])
+    ingest_plan.resume(store)
+    finished = ledger.finished_runs(store)
+    left = [docs.join(finished, "run_id", "left_anti") for docs in (t.channel_docs, t.feed_docs)]
+    ingest_plan.run_ingest(store, t.poll_targets, *left)
+    return store.read("ledger").where("position > 0").select("run_id", "step", "position", "row_count")
+
+
 def sql_surface(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Registers the SQL views and table functions, then runs one query
     through them: field-1 anomalies of the 30 days before ``as_of`` joined

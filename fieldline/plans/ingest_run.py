@@ -4,19 +4,19 @@ Order of work, each step reading the tables the previous one wrote:
 
 1. keep the documents of enabled poll targets;
 2. upsert channel metadata from the metadata documents;
-3. type and validate feed entries; quarantine rejects with reasons;
+3. type and validate feed entries; quarantine rejected entries and unusable
+   documents with reasons;
 4. append the first occurrence of every unseen entry to ``readings``;
 5. recompute the hourly and daily rollups of every period a batch entry
    touches, however old, and merge them;
 6. append one quality check per touched channel and day;
 7. log one row per run and channel in ``run_log``.
 
-The write instant of a batch is its last poll time, so replaying the same
-batch writes the same values: readings already stored are not appended
-again, rollups are rewritten identically, quality checks of the batch are
-kept as they are, and run rows replace those of the same run and channel. Rows this batch stored in an earlier,
-interrupted attempt carry that instant in ``imported_at`` and are not
-counted as stored before the batch, so the returned rows are the same too.
+A batch is known by its documents. The rows it stores are written aside before
+they are applied, and the ledger notes each finished step (see ``ledger``), so
+a job that breaks off anywhere resumes to the same tables and the same returned
+rows, and a batch that was finished changes nothing when it comes again. Its
+write instant is its last poll time.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldline import schemas
+from fieldline.functions import periods
 from fieldline.operators import analytics, ingest, rollups
-from fieldline.plans import storage
+from fieldline.plans import ledger, storage
+from fieldline.plans.ledger import Batch
 from fieldline.plans.warehouse import Warehouse, staged
 from fieldline.sources import feeds
 
@@ -47,55 +49,84 @@ def run_ingest(
 ) -> DataFrame:
     """Process a landed window into the warehouse; returns its run rows."""
     channel_docs = enabled_documents(channel_docs, poll_targets)
-    feed_docs = staged(enabled_documents(feed_docs, poll_targets))
-    # A batch is known by its documents: another part of the same run is
-    # another batch, and a replay has the id it had before.
+    feed_docs = enabled_documents(feed_docs, poll_targets)
+    # Another part of the same run is another batch, and a replay has the id it had before.
     marks = F.sum(F.xxhash64("doc_id", "run_id", "channel_id", "kind", "polled_at").cast("decimal(38,0)"))
-    bounds = feed_docs.agg(F.max(F.unix_micros("polled_at")).alias("t"), F.count("*").alias("n"), marks.alias("marks")).first()
-    if bounds["t"] is None:
+    known_by = feed_docs.agg(F.count("*").alias("n"), marks.alias("marks")).first()
+    if not known_by["n"]:
         return store.spark.createDataFrame([], schemas.RUN_LOG)
-    batch_id = batch_id or f"ingest-{bounds['n']}-{bounds['marks']}"
-    written_at = F.timestamp_micros(F.lit(bounds["t"]))
-
-    # 2. channel metadata
-    info = feeds.channel_info_scan(channel_docs)
-    merged, rejected_docs = ingest.upsert_channels(store.read("channels"), info, written_at)
-    merged = staged(merged)
-    store.overwrite("channels", merged)
-    store.replace_partitions("rejected_channels", rejected_docs, batch_id=batch_id)
+    return _process(Batch(store, batch_id or f"ingest-{known_by['n']}-{known_by['marks']}"), channel_docs, feed_docs)
+
+
+def resume(store: Warehouse) -> None:
+    """Finish the batches that broken-off jobs left behind, from the documents they held fast."""
+    for batch_id in ledger.open_batches(store):
+        _process(Batch(store, batch_id), None, None)
+
+
+def _process(batch: Batch, landed_info: DataFrame | None, landed_feeds: DataFrame | None) -> DataFrame:
+    """Take a batch through the steps that it hasn't finished."""
+    store, done = batch.store, batch.finished
+    feed_docs = batch.prepared("feed_docs", lambda: landed_feeds)
+    channel_docs = batch.prepared("channel_docs", lambda: landed_info)
+    if "run_log" in done:
+        return batch.prepared("run_rows", lambda: None)
+    docs = feed_docs.select("run_id", "doc_id", F.lit(0).alias("source")).unionByName(channel_docs.select("run_id", "doc_id", F.lit(1).alias("source")))
+    runs = staged(docs.select("run_id").distinct())
+    run_of = feed_docs.select("doc_id", "run_id")
+    written_at = F.timestamp_micros(F.lit(feed_docs.agg(F.max(F.unix_micros("polled_at"))).first()[0]))
+    if "documents" not in done:
+        batch.finish("documents", runs, docs)
+
+    if "channels" not in done:
+        info = feeds.channel_info_scan(channel_docs)
+        merged, rejected_docs = ingest.upsert_channels(store.read("channels"), info, written_at)
+        store.overwrite("channels", batch.prepared("channels", lambda: merged))
+        store.replace_partitions("rejected_channels", rejected_docs, batch_id=batch.batch_id)
+        used = info.join(rejected_docs.select("doc_id"), "doc_id", "left_anti").join(channel_docs.select("doc_id", "run_id"), "doc_id")
+        batch.finish("channels", runs, used.select("run_id", "channel_id"))
     known = store.read("channels").select("channel_id")
 
-    # 3. entries, rejects
-    scanned = staged(feeds.feed_scan(feed_docs))
-    rejected = ingest.reject_readings(scanned, known)
-    store.replace_partitions("quarantine", rejected, batch_id=batch_id)
-
-    # 4. new readings; rows of an interrupted attempt of this batch do not
-    # count as stored before it.
-    readings = store.read("readings")
-    before = readings.filter(F.col("imported_at").isNull() | (F.col("imported_at") != written_at))
-    new_rows = staged(ingest.append_readings(scanned, known, before, written_at))
-    fresh = new_rows.join(readings.select(*schemas.ENTRY_KEYS), schemas.ENTRY_KEYS, "left_anti")
-    store.append("readings", fresh)
-
-    # 5. rollups of the touched periods (the valid entries are read three
-    # times below, so they are computed once)
-    valid = staged(ingest.valid_entries(scanned, known))
-    touched = valid.select("channel_id", "created_at")
-    all_readings = store.read("readings")
-    storage.merge_touched_rollups(store, staged(rollups.touched_rollups(all_readings, touched)), written_at)
-
-    # 6. quality of the touched channel-days
-    days = touched.select("channel_id", F.to_date("created_at").alias("_day")).distinct()
-    checks = _touched_quality(all_readings, days)
-    storage.append_quality(store, checks, batch_id, written_at)
-
-    # 7. run rows
+    scanned = batch.prepared("entries", lambda: feeds.feed_scan(feed_docs))
+    rejected = batch.prepared("rejected", lambda: ingest.reject_readings(scanned, known))
+    if "quarantine" not in done:
+        store.replace_partitions("quarantine", rejected, batch_id=batch.batch_id)
+        storage.quarantine_documents(store, feeds.unusable_documents(feed_docs, channel_docs))
+        batch.finish("quarantine", runs, rejected.join(run_of, "doc_id").select("run_id", "doc_id", "pos"))
+
+    valid = batch.prepared("valid", lambda: ingest.valid_entries(scanned, known))
+    # The largest stored id of each channel, as it was before this batch.
+    newest = batch.prepared("newest", lambda: store.read("readings").groupBy("channel_id").agg(F.max("entry_id").alias("_stored_max")))
+    new_rows = batch.prepared("readings", lambda: ingest.append_readings(scanned, known, store.read("readings"), written_at))
     firsts = ingest.first_occurrences(valid.select(*schemas.ENTRY_KEYS, "polled_at", "doc_id", "pos"))
-    rows = staged(_run_rows(feed_docs, scanned, rejected, new_rows, firsts, before))
+    inserted = new_rows.select(*schemas.ENTRY_KEYS).join(firsts.select(*schemas.ENTRY_KEYS, "doc_id"), schemas.ENTRY_KEYS).join(run_of, "doc_id")
+    if "readings" not in done:
+        # An attempt that broke off may have stored some of them.
+        days = [r.day for r in new_rows.select(F.to_date("created_at").alias("day")).distinct().collect()]
+        there = store.readings_on(days).select(*schemas.ENTRY_KEYS)
+        store.append("readings", new_rows.join(there, schemas.ENTRY_KEYS, "left_anti"))
+        batch.finish("readings", runs, inserted.select("run_id", *schemas.ENTRY_KEYS))
+
+    touched = valid.select("channel_id", "created_at")
+    touched_in = valid.select("doc_id", "channel_id", "created_at").join(run_of, "doc_id")
+    days = rollups.touched_days(touched)
+    if "rollups" not in done:
+        fresh = lambda: staged(rollups.touched_rollups(store.readings_on(days), touched))
+        store.replace_partitions("rollups", batch.prepared("rollups", lambda: storage.touched_rollup_partitions(store, fresh(), written_at)))
+        starts = F.array(*(F.struct(F.lit(g).alias("grain"), periods.calendar_start(F.col("created_at"), g).alias("start")) for g in ("HOURLY", "DAILY")))
+        batch.finish("rollups", runs, touched_in.select("run_id", "channel_id", F.inline(starts)))
+
+    if "quality" not in done:
+        channel_days = touched.select("channel_id", F.to_date("created_at").alias("_day")).distinct()
+        checks = batch.prepared("quality", lambda: _touched_quality(store.readings_on(days), channel_days).withColumn("created_at", written_at))
+        store.replace_partitions("quality", checks, batch_id=batch.batch_id)
+        batch.finish("quality", runs, touched_in.select("run_id", "channel_id", F.to_date("created_at").alias("day")))
+
+    rows = batch.prepared("run_rows", lambda: _run_rows(feed_docs, scanned, rejected, inserted, newest))
     keys = ["run_id", "channel_id"]
-    logged = store.read("run_log").join(rows.select("run_id").distinct(), "run_id", "left_semi").join(rows.select(*keys), keys, "left_anti")
-    store.replace_partitions("run_log", staged(logged.select(*RUN_LOG_COLUMNS).unionByName(rows)))
+    logged = store.read("run_log").join(runs, "run_id", "left_semi").join(rows.select(*keys), keys, "left_anti")
+    store.replace_partitions("run_log", batch.prepared("run_log", lambda: logged.select(*RUN_LOG_COLUMNS).unionByName(rows)))
+    batch.finish("run_log", runs, rows.select(*keys))
     return rows
 
 
@@ -133,11 +164,12 @@ def _run_rows(
     feed_docs: DataFrame,
     scanned: DataFrame,
     rejected: DataFrame,
-    new_rows: DataFrame,
-    firsts: DataFrame,
-    before: DataFrame,
+    inserted: DataFrame,
+    newest: DataFrame,
 ) -> DataFrame:
-    """One row per run and channel with a feed document."""
+    """One row per run and channel with a feed document. ``inserted`` entries
+    belong to the run of their first occurrence; ``newest`` holds the largest
+    id each channel had before."""
     docs = feed_docs.filter(F.col("kind") == "feed")
     bad = feeds.feed_quarantine(docs).select("doc_id", F.col("reason").alias("_why"))
     docs = docs.join(bad, "doc_id", "left")
@@ -160,13 +192,7 @@ def _run_rows(
         .groupBy("run_id", "channel_id")
         .agg(F.count(F.lit(1)).alias("rejected"))
     )
-    # Inserted rows belong to the run of their first occurrence.
-    ins_src = (
-        new_rows.select(*schemas.ENTRY_KEYS)
-        .join(firsts.select(*schemas.ENTRY_KEYS, "doc_id"), schemas.ENTRY_KEYS)
-        .join(per_doc.select("doc_id", "run_id"), "doc_id")
-    )
-    ins = ins_src.groupBy("run_id", "channel_id").agg(
+    ins = inserted.groupBy("run_id", "channel_id").agg(
         F.count(F.lit(1)).alias("inserted"), F.max("entry_id").alias("_max_inserted")
     )
     base = per_doc.groupBy("run_id", "channel_id").agg(
@@ -174,14 +200,11 @@ def _run_rows(
         F.count_if(F.col("_error").isNotNull()).alias("_failed_docs"),
         F.min("_error").alias("error"),
     )
-    stored_max = before.join(base.select("channel_id").distinct(), "channel_id", "left_semi").groupBy("channel_id").agg(
-        F.max("entry_id").alias("_stored_max")
-    )
     rows = (
         base.join(fetched, ["run_id", "channel_id"], "left")
         .join(rej, ["run_id", "channel_id"], "left")
         .join(ins, ["run_id", "channel_id"], "left")
-        .join(stored_max, "channel_id", "left")
+        .join(newest, "channel_id", "left")
     )
     w = Window.partitionBy("channel_id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.greatest(F.col("_stored_max"), F.max("_max_inserted").over(w))

@@ -9,6 +9,7 @@ Layout (partition columns are derived, never stored twice):
 - ``quality`` by ``batch_id``, so a replayed batch overwrites its own rows
   instead of appending them twice;
 - ``run_log`` by ``run_id``, so a run's rows are merged without reading others;
+- ``ledger`` by ``batch_id`` and ``step``: what each finished step of a batch did;
 - ``channels`` unpartitioned: one row per device;
 - ``document_quarantine`` unpartitioned: unusable documents with their bodies;
 - ``archive`` like ``readings``; ``quarantine`` and ``rejected_channels``
@@ -59,8 +60,16 @@ DOCUMENT_QUARANTINE = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
+LEDGER = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("step", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("row_count", T.LongType()),
+    ]
+)
 
-SCHEMAS = {**schemas.TABLES, "archive": schemas.READINGS, "quarantine": QUARANTINE, "rejected_channels": REJECTED_CHANNELS, "document_quarantine": DOCUMENT_QUARANTINE}
+SCHEMAS = {**schemas.TABLES, "ledger": LEDGER, "archive": schemas.READINGS, "quarantine": QUARANTINE, "rejected_channels": REJECTED_CHANNELS, "document_quarantine": DOCUMENT_QUARANTINE}
 
 # Partition columns of each table, with how they are derived and typed.
 LAYOUT = {
@@ -74,6 +83,7 @@ LAYOUT = {
     "quarantine": [("batch_id", None, T.StringType())],
     "rejected_channels": [("batch_id", None, T.StringType())],
     "run_log": [("run_id", lambda: F.col("run_id"), T.LongType())],
+    "ledger": [("batch_id", None, T.StringType()), ("step", lambda: F.col("step"), T.StringType())],
 }
 
 
@@ -115,16 +125,29 @@ class Warehouse:
 
     def read_with_layout(self, name: str) -> DataFrame:
         """The table with its partition columns, for partition pruning."""
-        schema = SCHEMAS[name]
-        names = {f.name for f in schema.fields}
-        extra = [T.StructField(n, t) for n, _, t in LAYOUT.get(name, []) if n not in names]
-        full = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields] + extra)
-        stored = self.spark.read.schema(full).parquet(self.path(name)) if self.exists(name) else self.spark.createDataFrame([], full)
+        stored = self._with_layout(name)
         if name == "readings" and self.history:
             before = flat.read(self.spark, self.history, name)
             return before.withColumn("reading_date", F.to_date("created_at")).unionByName(stored)
         return stored
 
+    def _with_layout(self, name: str) -> DataFrame:
+        schema = SCHEMAS[name]
+        names = {f.name for f in schema.fields}
+        extra = [T.StructField(n, t) for n, _, t in LAYOUT.get(name, []) if n not in names]
+        full = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields] + extra)
+        return self.spark.read.schema(full).parquet(self.path(name)) if self.exists(name) else self.spark.createDataFrame([], full)
+
+    def readings_on(self, days: list) -> DataFrame:
+        """The readings of the given UTC dates; no other date is read."""
+        stored = self._with_layout("readings").where(F.col("reading_date").isin(days)).drop("reading_date")
+        if not self.history or not days:
+            return stored
+        day = F.to_date("created_at")
+        bounds = F.lit(min(days)).cast("timestamp"), F.date_add(F.lit(max(days)), 1).cast("timestamp")
+        before = flat.read(self.spark, self.history, "readings")
+        return before.where((F.col("created_at") >= bounds[0]) & (F.col("created_at") < bounds[1]) & day.isin(days)).unionByName(stored)
+
     def _laid_out(self, name: str, df: DataFrame, batch_id: str | None) -> tuple[DataFrame, list[str]]:
         cols = [f.name for f in SCHEMAS[name].fields]
         out = df.select(*cols)
