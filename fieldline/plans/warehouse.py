@@ -9,6 +9,7 @@ Layout (partition columns are derived, never stored twice):
 - ``quality`` by ``batch_id``, so a replayed batch overwrites its own rows
   instead of appending them twice;
 - ``run_log`` by ``run_id``, so a run's rows are merged without reading others;
+- ``polls``, ``positions`` and ``new_entries`` by the ``batch_id`` of their micro-batch;
 - ``ledger`` by ``batch_id`` and ``step``: what each finished step of a batch did;
 - ``channels`` unpartitioned: one row per device;
 - ``document_quarantine`` unpartitioned: unusable documents with their bodies;
@@ -60,16 +61,27 @@ DOCUMENT_QUARANTINE = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-LEDGER = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("step", T.StringType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("row_count", T.LongType()),
-    ]
+
+
+def _columns(**types: str) -> T.StructType:
+    schema = T.StructType()
+    for name, kind in types.items():
+        schema.add(name, kind)
+    return schema
+
+
+POLLS = _columns(
+    doc_id="long", channel_id="long", polled_at="timestamp", succeeded="boolean",
+    position_before="long", position_after="long", delivered="long", entry_gap="long",
+)
+POSITIONS = _columns(channel_id="long", position="long")
+NEW_ENTRIES = T.StructType(
+    [f for f in schemas.READINGS.fields if f.name != "imported_at"]
+    + [T.StructField("doc_id", T.LongType()), T.StructField("polled_at", T.TimestampType())]
 )
+LEDGER = _columns(run_id="long", step="string", position="integer", row_count="long")
 
-SCHEMAS = {**schemas.TABLES, "ledger": LEDGER, "archive": schemas.READINGS, "quarantine": QUARANTINE, "rejected_channels": REJECTED_CHANNELS, "document_quarantine": DOCUMENT_QUARANTINE}
+SCHEMAS = {**schemas.TABLES, "ledger": LEDGER, "polls": POLLS, "positions": POSITIONS, "new_entries": NEW_ENTRIES, "archive": schemas.READINGS, "quarantine": QUARANTINE, "rejected_channels": REJECTED_CHANNELS, "document_quarantine": DOCUMENT_QUARANTINE}
 
 # Partition columns of each table, with how they are derived and typed.
 LAYOUT = {
@@ -83,6 +95,9 @@ LAYOUT = {
     "quarantine": [("batch_id", None, T.StringType())],
     "rejected_channels": [("batch_id", None, T.StringType())],
     "run_log": [("run_id", lambda: F.col("run_id"), T.LongType())],
+    "polls": [("batch_id", None, T.StringType())],
+    "positions": [("batch_id", None, T.StringType())],
+    "new_entries": [("batch_id", None, T.StringType())],
     "ledger": [("batch_id", None, T.StringType()), ("step", lambda: F.col("step"), T.StringType())],
 }
 

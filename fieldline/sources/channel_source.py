@@ -13,6 +13,10 @@ Every response is one row shaped like the landed documents (``kind``
 ``feeds.channel_info_scan`` and ``feeds.feed_scan``. API keys are used for
 the requests only and never become columns.
 
+As a stream, the source polls all targets once every ``pollSeconds``. Its offset
+is the number of such intervals since 1970; polls missed while the stream was
+down aren't made up for, as the service only gives its latest entries.
+
 Transports:
 
 - ``http``: ``GET {base}/channels/{id}.json`` for metadata and
@@ -32,7 +36,7 @@ from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SCHEMA = (
     "channel_id bigint, kind string, results int, polled_at timestamp, "
@@ -119,6 +123,24 @@ class ChannelPollReader(DataSourceReader):
                 yield (channel_id, kind, results if kind == "feed" else None, polled, status, body, error)
 
 
+class ChannelPollStreamReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.reader = ChannelPollReader(options)
+        self.every = float(options.get("pollSeconds", "900"))
+
+    def initialOffset(self):
+        return {"poll": int(time.time() / self.every) - 1}
+
+    def latestOffset(self):
+        return {"poll": int(time.time() / self.every)}
+
+    def partitions(self, start, end):
+        return self.reader.partitions() if end["poll"] > start["poll"] else []
+
+    def read(self, partition):
+        return self.reader.read(partition)
+
+
 class ChannelPollSource(DataSource):
     """Spark data source ``channel_poll``: one row per request."""
 
@@ -132,6 +154,9 @@ class ChannelPollSource(DataSource):
     def reader(self, schema):
         return ChannelPollReader(self.options)
 
+    def streamReader(self, schema):
+        return ChannelPollStreamReader(self.options)
+
 
 def poll(
     spark: SparkSession,
@@ -141,8 +166,9 @@ def poll(
     keys: dict | None = None,
     requests_per_second: float = 1.0,
     parallel_requests: int = 4,
+    every_seconds: float | None = None,
 ) -> DataFrame:
-    """Poll every enabled target once. The target list is configuration (one
+    """Poll every enabled target once, or as a stream ``every_seconds``. The target list is configuration (one
     small row per configured channel) and is passed to the source as an
     option; the requests themselves run on the executors."""
     # The source's code travels with the job, so executors need no copy of
@@ -153,8 +179,9 @@ def poll(
         {"channel_id": int(r["channel_id"]), "results": int(r["results"])}
         for r in poll_targets.filter(F.col("enabled")).select("channel_id", "results").distinct().orderBy("channel_id").collect()
     ]
+    reader = spark.read if every_seconds is None else spark.readStream.option("pollSeconds", str(every_seconds))
     return (
-        spark.read.format("channel_poll")
+        reader.format("channel_poll")
         .option("targets", json.dumps(targets))
         .option("keys", json.dumps(keys or {}))
         .option("transport", transport)
@@ -163,3 +190,8 @@ def poll(
         .option("parallelRequests", str(parallel_requests))
         .load()
     )
+
+
+def feed_documents(polled: DataFrame) -> DataFrame:
+    """Polled feed responses as feed documents, with an id made of channel and time."""
+    return polled.where("kind = 'feed'").select(F.xxhash64("channel_id", "polled_at").alias("doc_id"), "channel_id", "kind", "polled_at", "http_status", "body")

@@ -29,7 +29,7 @@ def test_numbers_keep_their_digits(spark):
 def test_only_whole_bodies_are_read(spark):
     good = '{"feeds":[{"entry_id":1}]}'
     bad = [good + ' {"a":1}', good + " <html>}", good + "]", good + ",[", good + "} , {", good[:-1], "{'feeds':[]}", '{"feeds":[{"entry_id":01}]}',
-           '{"feeds":[{"entry_id":1.}]}', '{"feeds":[{"entry_id":-}]}', '{"feeds":[{"entry_id":1 2}]}', '{"feeds":[{1:2}]}', good + '],"x":[' + good]
+           '{"feeds":[{"entry_id":1.}]}', '{"feeds":[{"entry_id":-}]}', '{"feeds":[{"entry_id":1 2}]}', '{"feeds":[{1:2}]}', good + '],"x":[' + good]
     twice = '{"feeds":[],"feeds":[{"entry_id":5}]}'
     docs = _docs(spark, [good, f"\n {good}\t", twice, *bad])
     assert sorted(r.doc_id for r in feeds.feed_scan(docs).collect()) == [0, 1, 2]
@@ -50,7 +50,7 @@ def test_long_bodies(spark):
 
 def test_equals_a_strict_parser(spark):
     random.seed(4)
-    tokens = ['{', '}', '[', ']', ',', ':', '"a"', '"b 1"', '1', '-2.50', '01', 'null', 'true', ' ', '"', '{"a":1}', '[1,2]']
+    tokens = ['{', '}', '[', ']', ',', ':', '"a"', '"b 1"', '1', '-2.50', '01', 'null', 'true', ' ', '"', '{"a":1}', '[1,2]']
     bodies = ["".join(random.choices(tokens, k=random.randint(1, 6))) for _ in range(3000)]
 
     def strict(body):

@@ -22,7 +22,7 @@ def write_tables(spark, folder):
         (1, 1, feed(entry(2, 11), entry(3, 12)), 200), (1, 2, feed(entry(7, 12, "1e13"), entry(8, 12)), 200),
         (2, 1, feed(entry(3, 12), entry(4, 13)), 200), (2, 2, None, 500),
         (3, 1, feed(entry(6, 3)), 200), (3, 2, feed(entry(8, 12), entry(9, 14)), 200), (3, 3, feed(entry(1, 14)), 200),
-    ]
+    ]
     docs = [(i, run, c, "feed", None, 2, ts(f"2026-12-31 1{run + 1}:30:00"), status, body) for i, (run, c, body, status) in enumerate(polls)]
     info = [(i, run, c, ts(f"2026-12-31 1{run + 1}:30:00"), 200, json.dumps({"name": f"n{run}"})) for i, (run, c) in enumerate([(1, 1), (1, 2), (3, 2)])]
     tables = {
