@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldline import session
 from fieldline.functions import instants
-from fieldline.operators import analytics, comparisons, forecast, ingest, operations, polling, reports, rollups
+from fieldline.operators import analytics, comparisons, forecast, ingest, operations, polling, reports, rollups, states
 from fieldline.plans import ingest_run as ingest_plan
 from fieldline.plans import ledger, storage
 from fieldline.plans.warehouse import Warehouse
@@ -529,6 +529,24 @@ def resumable_ingest(spark: SparkSession, tables_dir: str, store: Warehouse | No
     return store.read("ledger").where("position > 0").select("run_id", "step", "position", "row_count")
 
 
+def _landed_readings(spark: SparkSession, tables_dir: str, store: Warehouse) -> DataFrame:
+    """The readings that the landed window adds to those stored."""
+    t = _tables(spark, tables_dir)
+    return warehouse_staged(ingest.append_readings(_scanned(t), _known_channels(t), store.read("readings")))
+
+
+def mergeable_statistics(spark: SparkSession, tables_dir: str, store: Warehouse | None = None, batch_id: str = "landed") -> DataFrame:
+    """Monthly statistics of every field, from hourly states that the landed readings were added to."""
+    store = store or _warehouse(spark, tables_dir, [])
+    return states.monthly_statistics(storage.add_states(store, "hourly_states", states.hourly_states, _landed_readings(spark, tables_dir, store), batch_id))
+
+
+def channel_state(spark: SparkSession, tables_dir: str, store: Warehouse | None = None, batch_id: str = "landed") -> DataFrame:
+    """Each channel's count, time span and last entry, brought up to date by the landed readings."""
+    store = store or _warehouse(spark, tables_dir, [])
+    return states.combined_channels(storage.add_states(store, "channel_states", states.channel_states, _landed_readings(spark, tables_dir, store), batch_id))
+
+
 def sql_surface(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Registers the SQL views and table functions, then runs one query
     through them: field-1 anomalies of the 30 days before ``as_of`` joined

@@ -9,7 +9,9 @@ Layout (partition columns are derived, never stored twice):
 - ``quality`` by ``batch_id``, so a replayed batch overwrites its own rows
   instead of appending them twice;
 - ``run_log`` by ``run_id``, so a run's rows are merged without reading others;
-- ``polls``, ``positions`` and ``new_entries`` by the ``batch_id`` of their micro-batch;
+- ``polls``, ``positions``, ``new_entries`` and ``uptime`` by the ``batch_id`` of
+  their micro-batch;
+- ``hourly_states`` and ``channel_states`` by the ``batch_id`` that they sum up;
 - ``ledger`` by ``batch_id`` and ``step``: what each finished step of a batch did;
 - ``channels`` unpartitioned: one row per device;
 - ``document_quarantine`` unpartitioned: unusable documents with their bodies;
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldline import schemas, session
+from fieldline.operators import states
 from fieldline.sources import tables as flat
 
 QUARANTINE = T.StructType(
@@ -79,9 +82,16 @@ NEW_ENTRIES = T.StructType(
     [f for f in schemas.READINGS.fields if f.name != "imported_at"]
     + [T.StructField("doc_id", T.LongType()), T.StructField("polled_at", T.TimestampType())]
 )
+UPTIME = _columns(channel_id="long", first_reading="timestamp", last_reading="timestamp", readings="long")
+HOURLY_STATES = _columns(channel_id="long", hour="timestamp", reading_count="long", **{c: t for n in range(1, 9) for c, t in states.state_columns(n).items()})
+CHANNEL_STATES = _columns(
+    channel_id="long", reading_count="long", first_reading="timestamp", last_reading="timestamp",
+    last_entry_id="long", last_entry_at="timestamp", **{c: "decimal(18,6)" for c in schemas.FIELDS},
+)
 LEDGER = _columns(run_id="long", step="string", position="integer", row_count="long")
 
-SCHEMAS = {**schemas.TABLES, "ledger": LEDGER, "polls": POLLS, "positions": POSITIONS, "new_entries": NEW_ENTRIES, "archive": schemas.READINGS, "quarantine": QUARANTINE, "rejected_channels": REJECTED_CHANNELS, "document_quarantine": DOCUMENT_QUARANTINE}
+SCHEMAS = {**schemas.TABLES, "ledger": LEDGER, "polls": POLLS, "positions": POSITIONS, "new_entries": NEW_ENTRIES,
+           "uptime": UPTIME, "hourly_states": HOURLY_STATES, "channel_states": CHANNEL_STATES, "archive": schemas.READINGS, "quarantine": QUARANTINE, "rejected_channels": REJECTED_CHANNELS, "document_quarantine": DOCUMENT_QUARANTINE}
 
 # Partition columns of each table, with how they are derived and typed.
 LAYOUT = {
@@ -95,6 +105,9 @@ LAYOUT = {
     "quarantine": [("batch_id", None, T.StringType())],
     "rejected_channels": [("batch_id", None, T.StringType())],
     "run_log": [("run_id", lambda: F.col("run_id"), T.LongType())],
+    "uptime": [("batch_id", None, T.StringType())],
+    "hourly_states": [("batch_id", None, T.StringType())],
+    "channel_states": [("batch_id", None, T.StringType())],
     "polls": [("batch_id", None, T.StringType())],
     "positions": [("batch_id", None, T.StringType())],
     "new_entries": [("batch_id", None, T.StringType())],
