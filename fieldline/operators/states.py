@@ -1,13 +1,14 @@
 """Statistics that combine exactly, and the newest state of every channel.
 
 Means and spreads of an hour can't be added up to those of a month, but the
-sums behind them can. An hourly state holds, for each field, its count, its
-extremes and the sums of its values and of their squares as whole numbers.
-States of any parts of the readings add up to the state of all of them, to the
-last digit and in any order, so a new batch is added without reading history.
-
-A value counts in millionths, split into ``high`` billions and the ``low`` rest:
-the products of two halves are whole 64-bit numbers, however large the value.
+sums behind them can. An hourly state holds a field's count, its extremes and
+the sums of its values and of their squares as whole numbers. States of any
+parts of the readings add up to the state of all of them, to the last digit and
+in any order, so a new batch is added without reading history.
+
+A value counts in millionths and is split into two halves of 30 bits, and so is
+each product of two halves. All sums are then plain 64-bit sums, which hold for
+billions of readings of one channel and field.
 """
 
 from __future__ import annotations
@@ -18,80 +19,70 @@ from pyspark.sql import functions as F
 from fieldline import schemas
 from fieldline.functions import periods, stats
 
-SUMS = ("high", "low", "high_high", "high_low", "low_low")
-_BILLION = 1_000_000_000
-_WHOLE = "decimal(38,0)"
+_HALF = 1 << 30
+_PRODUCTS = {"high_high": ("high", "high"), "high_low": ("high", "low"), "low_low": ("low", "low")}
+#: The sums of a state, all of them long.
+SUMS = ["high", "low", *(f"{product}_{half}" for product in _PRODUCTS for half in ("high", "low"))]
 
 
-def state_columns(n: int) -> dict[str, str]:
-    """Names and types of the columns that a field's state takes."""
-    return {f"field{n}_count": "long", f"field{n}_min": stats.VALUE_TYPE, f"field{n}_max": stats.VALUE_TYPE, **{f"field{n}_{s}": _WHOLE for s in SUMS}}
+def hourly_states(readings: DataFrame) -> DataFrame:
+    """One row per channel, hour and field with values, in one pass over the readings."""
+    fields = F.array(*(F.struct(F.lit(n).alias("field_no"), F.col(f"field{n}").alias("value")) for n in range(1, 9)))
+    values = readings.select("channel_id", periods.calendar_start(F.col("created_at"), "HOURLY").alias("hour"), F.inline(fields)).where("value is not null")
+    halves = values.withColumn("units", (F.col("value") * 1_000_000).cast("long")).withColumns(_halves("", F.col("units")))
+    products = halves.withColumns({name: F.col(a) * F.col(b) for name, (a, b) in _PRODUCTS.items()})
+    for name in _PRODUCTS:
+        products = products.withColumns(_halves(f"{name}_", F.col(name)))
+    return products.groupBy("channel_id", "hour", "field_no").agg(
+        F.count("*").alias("value_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"), *(F.sum(s).alias(s) for s in SUMS)
+    )
 
 
-def hourly_states(readings: DataFrame) -> DataFrame:
-    """One row per channel and hour with readings, in one pass over them."""
-    parts = [F.count("*").alias("reading_count")]
-    for n in range(1, 9):
-        c = F.col(f"field{n}")
-        units = (c * 1_000_000).cast("long")
-        high, low = F.expr(f"cast(field{n} * 1000000 as long) div {_BILLION}"), units % _BILLION
-        values = {"high": high, "low": low, "high_high": high * high, "high_low": high * low, "low_low": low * low}
-        parts += [F.count(c).alias(f"field{n}_count"), F.min(c).alias(f"field{n}_min"), F.max(c).alias(f"field{n}_max")]
-        parts += [F.sum(value.cast("decimal(19,0)")).cast(_WHOLE).alias(f"field{n}_{name}") for name, value in values.items()]
-    return readings.groupBy("channel_id", periods.calendar_start(F.col("created_at"), "HOURLY").alias("hour")).agg(*parts)
+def _halves(prefix: str, number: Column) -> dict[str, Column]:
+    return {f"{prefix}high": F.shiftright(number, 30), f"{prefix}low": number.bitwiseAND(F.lit(_HALF - 1))}
 
 
 def combined(states: DataFrame, *keys: Column | str) -> DataFrame:
-    """States added up by ``keys``, such as the channel and a longer period."""
-    parts = [F.sum("reading_count").alias("reading_count")]
-    for n in range(1, 9):
-        parts += [F.sum(f"field{n}_count").alias(f"field{n}_count"), F.min(f"field{n}_min").alias(f"field{n}_min"), F.max(f"field{n}_max").alias(f"field{n}_max")]
-        parts += [F.sum(f"field{n}_{s}").alias(f"field{n}_{s}") for s in SUMS]
-    return states.groupBy(*keys).agg(*parts)
+    """States added up by ``keys``, such as the channel, the field and a longer period."""
+    return states.groupBy(*keys).agg(
+        F.sum("value_count").alias("value_count"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"), *(F.sum(s).alias(s) for s in SUMS)
+    )
+
 
+def _joined(high: str, low: str) -> str:
+    return f"cast(cast({high} as decimal(20,0)) * {_HALF} + {low} as decimal(38,0))"
 
-def mean(n: int) -> Column:
-    """A field's exact mean, truncated toward zero to six places; null without values."""
-    total = F.col(f"field{n}_high") * F.lit(_BILLION) + F.col(f"field{n}_low")
-    return stats.truncated_mean(total.cast(_WHOLE), F.col(f"field{n}_count"))
 
+def mean() -> Column:
+    """The exact mean of a state, truncated toward zero to six places."""
+    return stats.truncated_mean(F.expr(_joined("high", "low")), F.col("value_count"))
 
-def spread(n: int) -> Column:
-    """A field's sample standard deviation, rounded to six places; null below two values.
+
+def spread() -> Column:
+    """The sample standard deviation of a state, rounded to six places; null below two values.
 
     The squared differences are added up as whole numbers. Only where these
     would need over 38 digits is their sum taken in double precision.
     """
-    count, high, low, high_high, high_low, low_low = (f"field{n}_{x}" for x in ("count", *SUMS))
-    terms = [
-        (f"try_subtract(try_multiply({high_high}, {count}), try_multiply({high}, {high}))", "1000000000000000000"),
-        (f"try_subtract(try_multiply({high_low}, {count}), try_multiply({high}, {low}))", "2000000000"),
-        (f"try_subtract(try_multiply({low_low}, {count}), try_multiply({low}, {low}))", "1"),
-    ]
+    terms = []
+    for weight, (name, (a, b)) in zip((_HALF * _HALF, 2 * _HALF, 1), _PRODUCTS.items()):
+        squares = f"try_multiply({_joined(f'{name}_high', f'{name}_low')}, value_count)"
+        terms.append((f"try_subtract({squares}, try_multiply(cast({a} as decimal(20,0)), cast({b} as decimal(20,0))))", weight))
     exact = "0"
     for term, weight in terms:
-        exact = f"try_add({exact}, try_multiply(try_cast({term} as {_WHOLE}), {weight}))"
+        exact = f"try_add({exact}, try_multiply(try_cast({term} as decimal(38,0)), {weight}))"
     rough = " + ".join(f"cast({term} as double) * {weight}" for term, weight in terms)
-    squares = F.greatest(F.coalesce(F.expr(exact).cast("double"), F.expr(rough)), F.lit(0.0))
-    pairs = F.col(count).cast("double") * (F.col(count) - 1)
-    return F.when(F.col(count) > 1, F.round(F.sqrt(squares / pairs) / 1_000_000, 6).cast(stats.VALUE_TYPE))
+    differences = F.greatest(F.coalesce(F.expr(exact).cast("double"), F.expr(rough)), F.lit(0.0))
+    pairs = F.col("value_count").cast("double") * (F.col("value_count") - 1)
+    return F.when(F.col("value_count") > 1, F.round(F.sqrt(differences / pairs) / 1_000_000, 6).cast(stats.VALUE_TYPE))
 
 
 def monthly_statistics(states: DataFrame) -> DataFrame:
     """One row per channel, calendar month and field with values, from hourly states alone."""
-    months = combined(states, "channel_id", F.trunc("hour", "month").alias("month_start"))
-    fields = [
-        F.struct(
-            F.lit(n).alias("field_no"),
-            F.col(f"field{n}_count").alias("value_count"),
-            mean(n).alias("avg_value"),
-            F.col(f"field{n}_min").alias("min_value"),
-            F.col(f"field{n}_max").alias("max_value"),
-            spread(n).alias("stddev_value"),
-        )
-        for n in range(1, 9)
-    ]
-    return months.select("channel_id", "month_start", F.inline(F.array(*fields))).where("value_count > 0")
+    months = combined(states, "channel_id", F.trunc("hour", "month").alias("month_start"), "field_no")
+    return months.select(
+        "channel_id", "month_start", "field_no", "value_count", mean().alias("avg_value"), "min_value", "max_value", spread().alias("stddev_value")
+    )
 
 
 def channel_states(readings: DataFrame) -> DataFrame:

@@ -83,7 +83,10 @@ NEW_ENTRIES = T.StructType(
     + [T.StructField("doc_id", T.LongType()), T.StructField("polled_at", T.TimestampType())]
 )
 UPTIME = _columns(channel_id="long", first_reading="timestamp", last_reading="timestamp", readings="long")
-HOURLY_STATES = _columns(channel_id="long", hour="timestamp", reading_count="long", **{c: t for n in range(1, 9) for c, t in states.state_columns(n).items()})
+HOURLY_STATES = _columns(
+    channel_id="long", hour="timestamp", field_no="integer", value_count="long",
+    min_value="decimal(18,6)", max_value="decimal(18,6)", **{s: "long" for s in states.SUMS},
+)
 CHANNEL_STATES = _columns(
     channel_id="long", reading_count="long", first_reading="timestamp", last_reading="timestamp",
     last_entry_id="long", last_entry_at="timestamp", **{c: "decimal(18,6)" for c in schemas.FIELDS},
