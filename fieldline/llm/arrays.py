@@ -23,7 +23,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 2**64): np.ones(1, np.uint64)}
 
 
-def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``most`` bytes of text each.
 
     Arrays of eight bytes per text byte then stay small; only a single text

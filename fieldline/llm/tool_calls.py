@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +21,26 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
+def parsed(text: str | None) -> object:
+    """The value of a JSON text. ValueError if there is none that can be written again:
+    also for numbers beyond double precision, halves of characters and nesting too deep to follow."""
+
+    def finite(digits: str) -> float:
+        if math.isinf(number := float(digits)):
+            raise ValueError(digits)
+        return number
+
+    def refuse(name: str) -> None:
+        raise ValueError(name)
+
+    try:
+        value = json.loads(text or "", parse_constant=refuse, parse_float=finite)
+        canonical(value).encode()
+    except RecursionError as error:
+        raise ValueError("nested too deep") from error
+    return value
+
+
 def faults(value: object, schema: dict, at: str = "$") -> Iterator[str]:
     """Where a value departs from its JSON schema.
 
@@ -29,7 +50,7 @@ def faults(value: object, schema: dict, at: str = "$") -> Iterator[str]:
     kinds = schema.get("type", [])
     for kind in [kinds] if isinstance(kinds, str) else kinds:
         number = isinstance(value, int | float) and not isinstance(value, bool)
-        if number and (kind == "number" or kind == "integer" and value == int(value)) or kind in _TYPES and isinstance(value, _TYPES[kind]):
+        if number and (kind == "number" or kind == "integer" and value % 1 == 0) or kind in _TYPES and isinstance(value, _TYPES[kind]):
             break
     else:
         if kinds:
@@ -85,7 +106,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     Calls of a conversation are in order by (level, turn, call_id): none comes
     before a call it needs. status is the first that holds: ``circular`` (its
     needs never resolve; level is null), ``unknown_tool``, ``invalid`` (the
-    arguments aren't JSON or break the schema), ``unanswered`` (no result) or
+    arguments aren't JSON that ``parsed`` takes, or break the schema), ``unanswered`` (no result) or
     ``ok``. Rows without conv_id or call_id can't be linked and are left out.
     Repeated calls with one id count once, as the earliest; of repeated
     results the smallest output counts. Results without a call are left out.
@@ -101,9 +122,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
             rows = []
             for r in batch.to_pylist():
                 try:
-                    arguments = json.loads(r["arguments"] or "", parse_constant=lambda x: 1 / 0)
+                    arguments = parsed(r["arguments"])
                     found = list(faults(arguments, schemas.get(r["name"], {})))
-                except (ValueError, ZeroDivisionError):
+                except ValueError:
                     arguments, found = None, ["$: not JSON"]
                 checks = {"circular": r["level"] is None, "unknown_tool": r["name"] not in schemas, "invalid": bool(found), "unanswered": not r["answered"], "ok": True}
                 call = {"id": r["call_id"], "name": r["name"], "arguments": arguments}

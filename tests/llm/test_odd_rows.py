@@ -103,3 +103,13 @@ def test_no_tool_calls(spark):
     assert link_tool_calls(calls, results, {}).collect() == []
     one = spark.createDataFrame([(1, None, "a", None, None, None)], calls.schema)
     assert [r.status for r in link_tool_calls(one, results, {}).collect()] == ["unknown_tool"]
+
+
+def test_arguments_that_cannot_be_written_again(spark):
+    """Valid JSON that no canonical text stands for. The calls are made up for the test."""
+    arguments = ['{"n":1e999}', '{"x":-1e999}', '{"s":"\\ud800"}', '{"\\udfff":1}', "[" * 100_000 + "]" * 100_000, '{"n":1e3}', '{"n":NaN}', '{"n":1.5}']
+    calls = spark.createDataFrame([(1, i, f"{i}", "tool", a, None) for i, a in enumerate(arguments)], "conv_id long, turn int, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([], "conv_id long, call_id string, output string")
+    schema = {"type": "object", "properties": {"n": {"type": "integer"}, "x": {"type": "number"}}}
+    found = {r.turn: (r.status, r.faults) for r in link_tool_calls(calls, results, {"tool": schema}).collect()}
+    assert found == {**{i: ("invalid", ["$: not JSON"]) for i in (0, 1, 2, 3, 4, 6)}, 5: ("unanswered", []), 7: ("invalid", ["$.n: type"])}
