@@ -18,6 +18,8 @@ _SETTINGS = {
     # The service returns up to 8000 entries of a channel; the latest N of one
     # are cut in each task before the shuffle up to that many.
     "spark.sql.optimizer.windowGroupLimitThreshold": "8000",
+    # Whole texts go to Python workers; several batches of them are held at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4194304",
 }
 
 
