@@ -83,7 +83,7 @@ def fit(rows: np.ndarray, truth: np.ndarray, steps: int = 150, penalty: float =
     w, b = np.zeros((rows.shape[1], truth.shape[1]), np.float32), np.zeros(truth.shape[1], np.float32)
     state = [np.zeros_like(x) for x in (w, w, b, b)]
     for step in range(1, steps + 1):
-        off = (1 / (1 + np.exp(-np.clip(rows @ w + b, -500, 500))) - truth) / len(rows)
+        off = (1 / (1 + np.exp(-np.clip(rows @ w + b, -80, 80))) - truth) / len(rows)
         for at, (value, slope) in enumerate(((w, rows.T @ off + penalty * w), (b, off.sum(0)))):
             mean, square = state[2 * at], state[2 * at + 1]
             mean += 0.1 * (slope - mean)
