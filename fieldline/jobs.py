@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldline import session
 from fieldline.functions import instants
-from fieldline.operators import analytics, comparisons, forecast, ingest, operations, polling, reports, rollups, states
+from fieldline.operators import analytics, comparisons, forecast, ingest, operations, polling, reports, rollups, series, states
 from fieldline.plans import ingest_run as ingest_plan
 from fieldline.plans import ledger, storage
 from fieldline.plans.warehouse import Warehouse
@@ -459,8 +459,7 @@ def merge_rollups(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
     store = _warehouse(spark, tables_dir, ["rollups"])
     readings = store.read("readings")
     grids = rollups.recent_grids(as_of)
-    fresh = rollups.recent_rollup(readings, "HOURLY", as_of).unionByName(rollups.recent_rollup(readings, "DAILY", as_of))
-    return storage.merge_into_rollups(store, fresh, grids)
+    return storage.merge_into_rollups(store, rollups.rollup_on(readings, grids), grids)
 
 
 def backfill_rollups(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -581,6 +580,39 @@ def rollup_periods(
     )
 
 
+def sql_procedures(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, store: Warehouse | None = None) -> DataFrame:
+    """The stored rollups after two calls of the aggregation procedure from SQL
+    text: one channel's weeks since November, then the recent hours of all. The
+    day's quality check is called the same way and added to the log."""
+    from fieldline.plans import sql_procedures as procedures
+
+    store = store or _warehouse(spark, tables_dir, ["rollups", "quality"])
+    procedures.install(spark, tables_dir, store, as_of)
+    call = "EXECUTE IMMEDIATE process_sensor_readings USING"
+    spark.sql(f"{call} {FOCUS_CHANNEL} AS channel_id, 'weekly' AS grain, TIMESTAMP '2026-11-02 00:00:00' AS start_at, NULL AS end_at")
+    spark.sql(f"{call} NULL AS channel_id, 'Hourly' AS grain, NULL AS start_at, NULL AS end_at")
+    spark.sql("EXECUTE IMMEDIATE check_data_quality USING TIMESTAMP '2026-12-31 00:00:00' AS check_date, 'first' AS run")
+    return store.read("rollups")
+
+
+def service_levels(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Freshness and successful polls of each enabled target on the last seven days."""
+    t = _tables(spark, tables_dir)
+    return operations.service_levels(t.poll_targets, t.readings, t.run_log, as_of)
+
+
+def hourly_series(
+    spark: SparkSession, tables_dir: str, field_no: int = 1, start: str = "2025-10-01 00:00:00", end: str = AS_OF, max_gap_hours: int = 6
+) -> DataFrame:
+    """An even hourly series of one field per channel, short gaps interpolated."""
+    return series.hourly_series(_tables(spark, tables_dir).readings, field_no, start, end, max_gap_hours)
+
+
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each field of each channel kept its level."""
+    return series.level_shifts(_tables(spark, tables_dir).readings)
+
+
 def channel_report(spark: SparkSession, tables_dir: str, ids: list[int] | None = None, as_of: str = AS_OF) -> DataFrame:
     """Every labelled field of all channels, or of those in ``ids``, over 30 days."""
     t = _tables(spark, tables_dir)

@@ -275,9 +275,12 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
         prev_last.alias("gap_start"),
         (F.unix_seconds(F.col("first")) - F.unix_seconds(prev_last)).alias("gap"),
     ).filter(F.col("gap").isNotNull())
-    gaps = inner.unionByName(across)
+    # Most gaps of a channel have one of a few lengths; only these are ranked.
+    gaps = inner.unionByName(across).groupBy("channel_id", "gap").agg(
+        F.count(F.lit(1)).alias("n"), F.min("gap_start").alias("gap_start")
+    )
     per_gap = gaps.groupBy("channel_id").agg(
-        F.count(F.lit(1)).alias("gaps"),
+        F.sum("n").alias("gaps"),
         F.min("gap").alias("min_gap_seconds"),
         F.max("gap").alias("max_gap_seconds"),
         F.min(F.struct(-F.col("gap"), F.col("gap_start"))).alias("_longest"),
@@ -337,7 +340,8 @@ def band_join(
             )
         ).alias("_bucket"),
     )
-    right = readings.filter(F.col("channel_id") == F.lit(right_channel)).select(
+    earliest = _since(as_of, lookback_days) - F.expr(f"INTERVAL {band_seconds} SECONDS")
+    right = readings.filter((F.col("channel_id") == F.lit(right_channel)) & (F.col("created_at") >= earliest)).select(
         F.col("entry_id").alias("right_entry_id"),
         F.col("created_at").alias("right_created_at"),
         F.col("field1").alias("right_field1"),
@@ -499,9 +503,8 @@ def field_feed(readings: DataFrame, field_no: int = 1, n: int = 100) -> DataFram
 
 def last_entry(readings: DataFrame) -> DataFrame:
     """The reading with the largest entry id of each channel, all columns.
-    A partial aggregate (max by entry id), so no channel's rows are gathered."""
-    cols = [c for c in readings.columns if c != "channel_id"]
-    latest = readings.groupBy("channel_id").agg(
-        F.max_by(F.struct(*cols), F.col("entry_id")).alias("_r")
-    )
-    return latest.select("channel_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+    The largest ids are found first and joined back, one row per channel, so
+    that readings are neither sorted nor shuffled."""
+    newest = readings.groupBy("channel_id").agg(F.max("entry_id").alias("entry_id"))
+    return readings.join(newest, ["channel_id", "entry_id"], "left_semi").dropDuplicates(["channel_id"])

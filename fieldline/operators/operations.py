@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldline import schemas
 from fieldline.functions import instants
+from fieldline.operators.analytics import last_entry
 
 
 def _since(as_of, us: int) -> Column:
@@ -50,9 +51,8 @@ def channel_activity(channels: DataFrame, readings: DataFrame, as_of=None) -> Da
     ACTIVE under 168 hours, INACTIVE otherwise, NOT_ACCESSIBLE without
     readings."""
     as_of = instants.now() if as_of is None else as_of
-    last = readings.groupBy("channel_id").agg(
-        F.max_by(F.struct("entry_id", "created_at"), F.col("entry_id")).alias("_last")
-    )
+    last = last_entry(readings.select("channel_id", "entry_id", "created_at"))
+    last = last.select("channel_id", F.struct("entry_id", F.col("created_at")).alias("_last"))
     out = channels.join(last, "channel_id", "left")
     age = instants.elapsed(instants.HOUR_US, F.col("_last.created_at"), instants.micros(as_of))
     labels = F.array(*[F.col(n) for n in schemas.LABELS])
@@ -235,3 +235,41 @@ def alert_rules(run_log: DataFrame, quality: DataFrame, as_of=None) -> DataFrame
         )
     )
     return silent.unionByName(failing).unionByName(degraded).unionByName(idle)
+
+
+def service_levels(poll_targets: DataFrame, readings: DataFrame, run_log: DataFrame, as_of, days: int = 7, fresh_minutes: int = 15) -> DataFrame:
+    """How well each enabled target was served on each of the ``days`` before ``as_of``.
+
+    A reading keeps its channel fresh from its import until ``fresh_minutes``
+    after it was taken. ``fresh_share`` is the part of the day that any reading
+    covers. The target is met if over 95 % of the day's polls succeeded.
+    """
+    end = instants.micros(instants.floor_to(as_of, "day"))
+    start = end - days * instants.DAY_US
+    dates = F.sequence(F.lit(instants.from_micros(start).date()), F.lit(instants.from_micros(end - 1).date()))
+    wanted = poll_targets.where("enabled").select("channel_id", F.explode(dates).alias("day"))
+
+    begins = F.greatest(F.unix_micros("imported_at"), F.lit(start)).alias("begins")
+    ends = F.least(F.unix_micros("created_at") + fresh_minutes * instants.MINUTE_US, F.lit(end)).alias("ends")
+    reach = instants.ts_lit(instants.from_micros(start - fresh_minutes * instants.MINUTE_US))
+    spans = readings.where((F.col("created_at") > reach) & (F.col("imported_at") < instants.ts_lit(instants.from_micros(end)))).select("channel_id", begins, ends)
+    spans = spans.where("begins < ends").groupBy("channel_id", "begins").agg(F.max("ends").alias("ends"))
+    day = F.explode(F.sequence(F.floor(F.col("begins") / instants.DAY_US), F.floor((F.col("ends") - 1) / instants.DAY_US)))
+    midnight = F.col("n") * instants.DAY_US
+    spans = spans.withColumn("n", day).select(
+        "channel_id", "n", F.greatest("begins", midnight).alias("begins"), F.least("ends", midnight + instants.DAY_US).alias("ends")
+    )
+    before = Window.partitionBy("channel_id", "n").orderBy("begins", "ends").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest(F.col("ends") - F.greatest("begins", F.coalesce(F.max("ends").over(before), F.lit(0))), F.lit(0))
+    fresh = spans.withColumn("covered", covered).groupBy("channel_id", F.date_from_unix_date(F.col("n").cast("int")).alias("day")).agg(F.sum("covered").alias("covered"))
+
+    polls = run_log.where((F.col("run_at") >= instants.ts_lit(instants.from_micros(start))) & (F.col("run_at") < instants.ts_lit(instants.from_micros(end)))).distinct()
+    polls = polls.groupBy("channel_id", F.to_date("run_at").alias("day")).agg(F.count("*").alias("calls"), F.count_if("succeeded").alias("good"))
+    return wanted.join(fresh, ["channel_id", "day"], "left").join(polls, ["channel_id", "day"], "left").select(
+        "channel_id",
+        "day",
+        (F.coalesce("covered", F.lit(0)) / F.lit(float(instants.DAY_US))).alias("fresh_share"),
+        F.coalesce("calls", F.lit(0)).cast("long").alias("calls"),
+        (F.col("good") / F.col("calls")).alias("success_rate"),
+        (100 * F.col("good") > 95 * F.col("calls")).alias("target_met"),
+    )

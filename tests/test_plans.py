@@ -45,3 +45,16 @@ def test_top_n_is_limited_before_the_shuffle(spark, tables_dir):
 def test_the_longest_feed_is_limited_before_the_shuffle(spark, tables_dir):
     plan = jobs.last_n_readings(spark, tables_dir, n=8000)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_single_rows_of_a_channel_are_found_without_sorting_readings(spark, tables_dir):
+    plan = _plan(jobs.channel_activity(spark, tables_dir))
+    assert "SortAggregate" not in plan.split("LeftSemi")[-1]
+    plan = _plan(jobs.reading_gaps(spark, tables_dir))
+    assert plan.count("SortAggregate") == 2  # over the lengths of gaps, partial and final
+
+
+def test_band_join_reads_only_the_recent_readings_of_both_channels(spark, tables_dir):
+    plan = jobs.band_join(spark, tables_dir, right_channel=1)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "(channel_id#" in line]
+    assert len(filters) == 2 and all("(created_at#" in line and ">=" in line for line in filters)
