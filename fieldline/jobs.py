@@ -8,6 +8,8 @@ closed (``AS_OF``), so results do not drift with the wall clock.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,25 +292,38 @@ def import_counts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
     return operations.import_counts(_tables(spark, tables_dir).readings, as_of)
 
 
-def reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+# The next reports need a row or two of each channel. Given a lasting ``store``
+# that ``channel_state`` keeps up to date, they read its states, not the readings.
+
+
+def _newest(spark: SparkSession, tables_dir: str, store: Warehouse | None, from_states: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    if store is None:
+        return _tables(spark, tables_dir).readings
+    session.prepare(spark)
+    return from_states(store.read("channel_states")) if store.exists("channel_states") else store.read("readings")
+
+
+def reading_counts(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
     """Stored readings per channel."""
-    return operations.reading_counts(_tables(spark, tables_dir).readings)
+    if store and store.exists("channel_states"):
+        return states.reading_counts(store.read("channel_states"))
+    return operations.reading_counts(store.read("readings") if store else _tables(spark, tables_dir).readings)
 
 
-def inactive_channels(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def inactive_channels(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, store: Warehouse | None = None) -> DataFrame:
     """Channels whose newest reading is over a day old."""
-    return operations.inactive_channels(_tables(spark, tables_dir).readings, as_of)
+    return operations.inactive_channels(_newest(spark, tables_dir, store, states.newest_readings), as_of)
 
 
-def channel_activity(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def channel_activity(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, store: Warehouse | None = None) -> DataFrame:
     """Age of the last entry, labelled fields and an activity status per channel."""
-    t = _tables(spark, tables_dir)
-    return operations.channel_activity(t.channels, t.readings, as_of)
+    channels = _tables(spark, tables_dir).channels
+    return operations.channel_activity(channels, _newest(spark, tables_dir, store, states.last_entries), as_of)
 
 
-def top_active_channels(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def top_active_channels(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, store: Warehouse | None = None) -> DataFrame:
     """The ten most recently updated active channels."""
-    return operations.top_active_channels(channel_activity(spark, tables_dir, as_of))
+    return operations.top_active_channels(channel_activity(spark, tables_dir, as_of, store))
 
 
 def import_freshness(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -411,10 +426,10 @@ def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return polling.refetch_plan(stored, feeds.channel_info_scan(t.channel_docs), ingest.reject_readings(scanned, known))
 
 
-def changed_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def changed_channels(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
     """Channels whose reported last entry id differs from the stored one."""
-    t = _tables(spark, tables_dir)
-    return ingest.changed_channels(feeds.channel_info_scan(t.channel_docs), t.readings)
+    reported = feeds.channel_info_scan(_tables(spark, tables_dir).channel_docs)
+    return ingest.changed_channels(reported, _newest(spark, tables_dir, store, states.last_entries))
 
 
 def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,3 +105,18 @@ def combined_channels(parts: DataFrame) -> DataFrame:
         F.sum("reading_count").alias("reading_count"), F.min("first_reading").alias("first_reading"), F.max("last_reading").alias("last_reading"), F.max(F.struct(*last)).alias("last")
     )
     return found.select("channel_id", "reading_count", "first_reading", "last_reading", *(F.col(f"last.{c}").alias(c) for c in last))
+
+
+def last_entries(parts: DataFrame) -> DataFrame:
+    """The last entry of each channel (channel_id, entry_id, created_at), from its states alone."""
+    return combined_channels(parts).select("channel_id", F.col("last_entry_id").alias("entry_id"), F.col("last_entry_at").alias("created_at"))
+
+
+def newest_readings(parts: DataFrame) -> DataFrame:
+    """When each channel's newest reading was taken (channel_id, created_at), from its states alone."""
+    return parts.groupBy("channel_id").agg(F.max("last_reading").alias("created_at"))
+
+
+def reading_counts(parts: DataFrame) -> DataFrame:
+    """The number of stored readings of each channel, from its states alone."""
+    return parts.groupBy("channel_id").agg(F.sum("reading_count").alias("records"))

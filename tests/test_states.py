@@ -6,9 +6,10 @@ from datetime import timedelta
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal, localcontext
 
 from builders import readings, ts
+from compare import normalized
 from pyspark.sql import functions as F
 
-from fieldline import session
+from fieldline import jobs, session
 from fieldline.operators import states
 from fieldline.plans import storage
 from fieldline.plans.warehouse import Warehouse
@@ -88,3 +89,13 @@ def test_uptime_in_any_order(spark):
     one = [(at(0), at(24), 3, True), (at(48.5), at(100), 4, True), (at(300), at(300), 1, False)]
     assert [tuple(r) for r in found] == [(c, *p) for c in (1, 2) for p in one]
     assert uptime.uptime_periods(store, at(324.5)).where(~F.col("ended")).count() == 0
+
+
+def test_reports_from_channel_states_equal_those_from_all_readings(spark, tables_dir):
+    store = Warehouse(spark, session.fresh_dir(spark, "store"), tables_dir)
+    everything = store.read("readings")
+    storage.add_states(store, "channel_states", states.channel_states, everything.limit(0), "landed")
+    for report in (jobs.reading_counts, jobs.inactive_channels, jobs.channel_activity, jobs.top_active_channels, jobs.changed_channels):
+        found = report(spark, tables_dir, store=store)
+        assert not any("readings.parquet" in path for path in found.inputFiles()), report.__name__
+        assert normalized(found.collect()) == normalized(report(spark, tables_dir).collect()), report.__name__
