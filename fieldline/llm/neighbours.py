@@ -3,7 +3,7 @@
 Equal vectors are one node. Nodes that fall on the same side of random planes
 start as neighbours; then, round by round, the neighbours of each node are
 introduced to each other and every node keeps the nearest it has met, until
-hardly any is new. A search starts at nodes beside the query and follows the
+hardly any is new. Two neighbours that met in an earlier round don't meet again. A search starts at nodes beside the query and follows the
 graph to ever nearer nodes until none of its best is left to follow. It then
 follows twice as many, and ends when that brings no nearer answer.
 
@@ -30,15 +30,15 @@ MEETING = 64
 #: The graph is done when a smaller share of all neighbours is new.
 NEW = 0.01
 #: Nodes that a search follows before it first looks whether more bring nearer answers.
-WIDTH = 512
+WIDTH = 128
 #: More than the rounding of unit vectors can change a cosine.
 ROUNDING = 1e-6
 #: Random planes are laid through the medians of so many vectors at most.
 SAMPLE = 4096
 TREES = 6
-LEAF = 48
+LEAF = 512
 
-_GRAPH = "node long, near array<long>, score array<double>, fresh int"
+_GRAPH = "node long, near array<long>, score array<double>, new array<boolean>"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -88,17 +88,17 @@ def _leaves(codes: DataFrame, rows: int) -> DataFrame:
 
 
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each member of a group, the nearest of the others."""
+    """For each member of a group, the nearest of the others that it hasn't met."""
     for batch in batches:
         members = batch.column("members")
         bounds, flat = members.offsets.to_numpy(), members.flatten()
         if not len(flat):
             continue
-        nodes, least = (flat.field(k).to_numpy() for k in ("node", "least"))
+        nodes, least, new = (flat.field(k).to_numpy(zero_copy_only=False) for k in ("node", "least", "new"))
         x, found = _unit(flat.field("code")), []
         for low, high in zip(bounds - bounds[0], bounds[1:] - bounds[0]):
-            own = x[low:high].astype(np.float64)
-            score = own @ own.T
+            score = (x[low:high] @ x[low:high].T).astype(np.float64)
+            score[~(new[low:high, None] | new[low:high])] = -2
             np.fill_diagonal(score, -2)
             score[score <= least[low:high, None]] = -2
             best = np.argpartition(-score, min(8, high - low - 1), 1)[:, :8]
@@ -120,7 +120,7 @@ def _best(node: np.ndarray, other: np.ndarray, score: np.ndarray, most: int) ->
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge what each node has met into its list; fresh counts the new ones."""
+    """Merge what each node has met into its list; ``new`` marks those that weren't in it."""
     for batch in batches:
         met = batch.column("met")
         if not batch.num_rows:
@@ -132,13 +132,12 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = _best(node, other, score + old * 1e-12, DEGREE)
         starts = np.flatnonzero(np.concatenate(([True], node[best][1:] != node[best][:-1])))
         offsets = pa.array(np.append(starts, len(best)), pa.int32())
-        fresh = np.add.reduceat(~old[best].astype(bool), starts, dtype=np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[best])) for x in (other, score)]
-        yield pa.RecordBatch.from_arrays([pa.array(node[best][starts]), *lists, pa.array(fresh)], ["node", "near", "score", "fresh"])
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[best])) for x in (other, score, old == 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(node[best][starts]), *lists], ["node", "near", "score", "new"])
 
 
 def _meet(members: DataFrame, by: list[str]) -> DataFrame:
-    member = F.struct("node", "code", "least")
+    member = F.struct("node", "code", "least", "new")
     return members.groupBy(*by).agg(F.collect_list(member).alias("members")).where(F.size("members") > 1).select("members").mapInArrow(_introduce, "node long, other long, score double")
 
 
@@ -151,29 +150,32 @@ def _merge(met: DataFrame, graph: DataFrame | None) -> DataFrame:
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
-    """at, node: every edge in both directions."""
-    ways = graph.select(F.col("node").alias("at"), F.explode("near").alias("node"))
-    return ways.unionByName(ways.select(F.col("node").alias("at"), F.col("at").alias("node"))).distinct()
+    """at, node and new: every edge in both directions."""
+    ways = graph.select(F.col("node").alias("at"), F.explode(F.arrays_zip("near", "new")).alias("e")).select("at", F.col("e.near").alias("node"), "e.new")
+    back = ways.select(F.col("node").alias("at"), F.col("at").alias("node"), "new")
+    return ways.unionByName(back).groupBy("at", "node").agg(F.max("new").alias("new"))
 
 
 def neighbour_graph(codes: DataFrame, leaves: DataFrame, rows: int) -> DataFrame:
     """NN-descent over ``codes`` (node, code): node, near and score, nearest first.
 
     A node with many neighbours, near or far, has them meet in groups of
-    about ``MEETING`` that change from round to round. Every new neighbour is
+    about ``MEETING`` that change from round to round. Vectors are only sent to
+    groups in which somebody is new. Every new neighbour is
     nearer than the one it replaces, so they become few, however many nodes
     there are; it ends when their share is under ``NEW``.
     """
     size = Window.partitionBy("leaf")
     part = F.pmod(F.xxhash64("node"), F.ceil(F.count("*").over(size) / (2 * LEAF)))
-    graph = _merge(_meet(leaves.withColumn("least", F.lit(-2.0)).withColumn("part", part), ["leaf", "part"]), None)
+    graph = _merge(_meet(leaves.withColumns({"least": F.lit(-2.0), "new": F.lit(True), "part": part}), ["leaf", "part"]), None)
     for turn in count():
         worst = F.when(F.size("score") < DEGREE, F.lit(-2.0)).otherwise(F.element_at("score", -1)).alias("least")
         known = codes.join(graph.select("node", worst), "node", "left").withColumn("least", F.coalesce("least", F.lit(-2.0)))
         degree = F.count("*").over(Window.partitionBy("at"))
         part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(degree / MEETING))
-        graph = _merge(_meet(_both_ways(graph).withColumn("part", part).join(known, "node"), ["at", "part"]), graph)
-        if (graph.agg(F.sum("fresh")).first()[0] or 0) < NEW * DEGREE * rows:
+        meeting = _both_ways(graph).withColumn("part", part).withColumn("any", F.max("new").over(Window.partitionBy("at", "part"))).where("any")
+        graph = _merge(_meet(meeting.join(known, "node"), ["at", "part"]), graph)
+        if (graph.agg(F.sum(F.size(F.filter("new", lambda x: x)))).first()[0] or 0) < NEW * DEGREE * rows:
             return graph
 
 
@@ -202,7 +204,7 @@ def _advance(most: int) -> Callable:
                 if not len(ahead) and best != node[: most + 1].tolist():
                     best, width = node[: most + 1].tolist(), 2 * width
                     ahead = np.flatnonzero(~done[:width])
-                ahead = ahead[: width // 4]
+                ahead = ahead[: width // 2]
                 done[ahead] = True
                 kept = pa.StructArray.from_arrays([pa.array(node), pa.array(score), pa.array(done)], ["node", "score", "done"])
                 rows.append((width, best, kept, node[ahead]))
@@ -218,7 +220,7 @@ def search(graph: DataFrame, codes: DataFrame, starts: DataFrame, queries: DataF
     """Greedy search: query and beam, the best nodes found, for each of ``queries`` (query, query_code).
 
     ``starts`` (query, node) says where each search begins. A search follows
-    its nearest ``WIDTH`` nodes, a quarter of them in a round. Then it doubles
+    its nearest ``WIDTH`` nodes, half of them in a round. Then it doubles
     that number until its nearest ``most`` besides itself stay the same.
     """
     ways = _both_ways(graph).select(F.col("at"), F.col("node").alias("to")).checkpoint()
