@@ -17,7 +17,7 @@ from fieldline.session import fresh_dir, prepare
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, those without text among them."""
     labels = prepare(spark).read.parquet(f"{folder}/labels.parquet")
     return put_back(quality.judge(set_aside(documents), labels).where("kept"), documents)
 
@@ -35,17 +35,20 @@ def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
     """
     cut = byte_repeats.remove_repeated_bytes(set_aside(documents))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
-    cut = put_back(cut.withColumn("text", text).where(F.length(F.trim("text")) > 0), documents)
+    cut = put_back(cut.withColumn("text", text).where(F.col("text").rlike(mixing.WORD)), documents)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks for."""
+    """Take each document as often as the mix of sources asks for; one without words is never taken."""
     return mixing.mixed_documents(documents)
 
 
 def tokenize(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Encode every document with the vocabulary in the folder TOKENIZER_DIR names."""
+    """Encode every document with the vocabulary in the folder TOKENIZER_DIR names.
+
+    A null text has no tokens.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.encode(documents, tokenizer).select("doc_id", "source", "lang", "token_ids")
 
