@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldline import schemas
+from fieldline import schemas, session
 from fieldline.functions import periods
 from fieldline.operators import analytics, ingest, rollups
 from fieldline.plans import ledger, storage
@@ -66,8 +66,14 @@ def resume(store: Warehouse) -> None:
 
 def _process(batch: Batch, landed_info: DataFrame | None, landed_feeds: DataFrame | None) -> DataFrame:
     """Take a batch through the steps that it hasn't finished."""
+    with session.measured_broadcasts(batch.store.spark):
+        return _steps(batch, landed_info, landed_feeds)
+
+
+def _steps(batch: Batch, landed_info: DataFrame | None, landed_feeds: DataFrame | None) -> DataFrame:
     store, done = batch.store, batch.finished
-    feed_docs = batch.prepared("feed_docs", lambda: landed_feeds)
+    # Dealt out evenly, so that all tasks share in decoding the bodies.
+    feed_docs = batch.prepared("feed_docs", lambda: landed_feeds.repartition("doc_id"))
     channel_docs = batch.prepared("channel_docs", lambda: landed_info)
     if "run_log" in done:
         return batch.prepared("run_rows", lambda: None)
