@@ -60,6 +60,12 @@ def test_lagged_correlation(spark):
     assert got[3, 0] == (12, None) and not any(c in (1, 4) for c, _ in got)
 
 
+def test_lagged_pairs_are_never_shuffled(spark):
+    found = comparisons.lagged_correlation(readings(spark, _every(1, 60, 12) + _every(2, 60, 12)), 1, 1, AS_OF)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("MapInPandas")]
+
+
 def test_channel_report_equals_single_reports(spark, tables_dir):
     all_rows = jobs.channel_report(spark, tables_dir).collect()
     some = {r.field_no: r for r in jobs.channel_report(spark, tables_dir, ids=[4711]).collect()}
