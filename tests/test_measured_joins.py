@@ -19,3 +19,13 @@ def test_only_measured_sides_are_broadcast(spark, tmp_path):
         assert joined() == (900_000, False)
     assert joined() == (900_000, True)
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
+def test_a_stored_date_is_written_as_one_file(spark, tmp_path):
+    from builders import readings
+
+    from fieldline.plans.warehouse import Warehouse
+
+    store = Warehouse(spark, str(tmp_path))
+    store.append("readings", readings(spark, [(1, i, f"2026-12-3{i % 2} 10:00:00", i) for i in range(16)]).repartition(4))
+    assert len(list(tmp_path.glob("readings/*/*.parquet"))) == 2 and store.read("readings").count() == 16
