@@ -1,6 +1,11 @@
 """Joins against rows that are small in their files and large in memory."""
 
+from builders import readings
+
 from fieldline import session
+from fieldline.operators import rollups
+from fieldline.plans.warehouse import Warehouse
+from fieldline.streaming import jobs as streams
 
 
 def test_only_measured_sides_are_broadcast(spark, tmp_path):
@@ -22,10 +27,22 @@ def test_only_measured_sides_are_broadcast(spark, tmp_path):
 
 
 def test_a_stored_date_is_written_as_one_file(spark, tmp_path):
-    from builders import readings
-
-    from fieldline.plans.warehouse import Warehouse
-
     store = Warehouse(spark, str(tmp_path))
     store.append("readings", readings(spark, [(1, i, f"2026-12-3{i % 2} 10:00:00", i) for i in range(16)]).repartition(4))
     assert len(list(tmp_path.glob("readings/*/*.parquet"))) == 2 and store.read("readings").count() == 16
+
+
+def test_streams_broadcast_only_measured_sides(spark, tmp_path, monkeypatch):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before, seen, touched_rollups = spark.conf.get(limit), [], rollups.touched_rollups
+
+    def recorded(stored, touched, *rest):
+        seen.extend(df.sparkSession.conf.get(limit) for df in (stored, touched))
+        return touched_rollups(stored, touched, *rest)
+
+    monkeypatch.setattr(rollups, "touched_rollups", recorded)
+    readings(spark, [(1, 1, "2026-12-01 10:00:00", 1)]).write.parquet(str(tmp_path / "landed"))
+    store = Warehouse(spark, str(tmp_path / "store"))
+    streams.start_rollups(spark, str(tmp_path / "landed"), store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert seen == ["-1", "-1"] and store.read("rollups").count() == 3
+    assert spark.conf.get(limit) == before
