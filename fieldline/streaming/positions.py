@@ -73,6 +73,6 @@ def start_incremental_poll(
         store.replace_partitions("new_entries", new, batch_id=str(epoch_id))
         store.replace_partitions("positions", after, batch_id=str(epoch_id + 1))
 
-    writer = documents.writeStream.queryName("incremental_poll").option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
+    writer = documents.writeStream.queryName("incremental_poll").option("checkpointLocation", checkpoint_dir).foreachBatch(session.measured_batches(spark, handle))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "15 minutes")
     return writer.start()
