@@ -15,6 +15,11 @@ from fieldline.llm import bpe, byte_repeats, mixing, quality, simhash
 from fieldline.llm.texts import put_back, set_aside
 from fieldline.session import fresh_dir, prepare
 
+#: Bytes from which a repeated string is a passage: about 30 words of prose.
+#: Passages of 50 words and more are longer than that in any language with
+#: words of four letters, and common phrases are shorter.
+PASSAGE = 200
+
 
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, those without text among them."""
@@ -28,12 +33,12 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Cut byte strings that stand in several places out of the texts.
+    """Cut passages that stand in several places out of the texts.
 
     A cut through a character leaves a replacement character. Documents of
     which nothing but white space is left go.
     """
-    cut = byte_repeats.remove_repeated_bytes(set_aside(documents))
+    cut = byte_repeats.remove_repeated_bytes(set_aside(documents), PASSAGE)
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
     cut = put_back(cut.withColumn("text", text).where(F.col("text").rlike(mixing.WORD)), documents)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)

@@ -57,3 +57,14 @@ def test_documents_left_without_words_go(spark):
     rows = [(1, "\n\t " * 300, "en", "a", 900, 1), (2, None, "en", "a", 0, 1), (3, "a word", "en", "a", 6, 1)]
     left = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert [r.doc_id for r in left.collect()] == [3]
+
+
+def test_short_passages_are_cut(spark):
+    """A passage of little over 50 words is cut from every document that has it."""
+    rng = random.Random(9)
+    passage = " " + " ".join("".join(rng.choices("abcdefghij", k=rng.randint(3, 6))) for _ in range(52)) + " "
+    assert len(passage) < 400
+    texts = {i: f"{_prose(rng, 60)}{a}{passage}{b}{_prose(rng, 60)}" for i, (a, b) in enumerate(["kl", "mn", "op"])} | {3: _prose(rng, 200)}
+    rows = [(i, t, "en", "a", len(t), 1) for i, t in texts.items()]
+    left = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r.doc_id: r.text for r in left.collect()} == {i: t.replace(passage, "") for i, t in texts.items()}
