@@ -214,6 +214,19 @@ def test_nearest_of_almost_equal_vectors(spark):
     assert len(found) == 5 * len(best) and np.mean([r.vec_id in best[r.query_id] for r in found]) > 0.95
 
 
+def test_each_shard_answers_with_its_nearest_alone(spark):
+    """What a search hands on depends on the number of shards, not on how many vectors it reached."""
+    x = np.random.default_rng(16).standard_normal((4000, 24)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    codes = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(x)], "node long, code binary")
+    for rows, shards in ((1000, 2), (4000, 8)):
+        some = codes.where(F.col("node") < rows)
+        found = neighbours.search_shards(some, some.where("node % 50 = 0"), rows, 5).collect()
+        assert len(found) == rows // 50 and {len(r.beam) for r in found} == {6 * shards}
+        best = {q: set(np.argsort(-(x[:rows] @ x[q]))[:6].tolist()) for q in range(0, rows, 50)}
+        assert np.mean([len({b.node for b in r.beam} & best[r["query"]]) / 6 for r in found]) > 0.95
+
+
 def test_tool_calls(spark):
     """The conversation is made up for the test."""
     schemas = {"add": {"type": "object", "required": ["n"], "properties": {"n": {"type": "integer"}}, "additionalProperties": False}}
