@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -40,6 +41,29 @@ def test_tokens_equal_the_library(spark):
         assert r.decoded_sha256 == digest(library.decode(ids, skip_special_tokens=False))
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a vocabulary in TOKENIZER_DIR")
+def test_frequent_words_are_encoded_once(monkeypatch):
+    """Also when a task meets more words than it remembers, and next to white space of any width."""
+    monkeypatch.setattr(bpe, "_UNITS", 400)
+    encoder, met = bpe.Encoder(TOKENIZER), Counter()
+    library = encoder.tokenizer
+
+    class Counting:
+        def __getattr__(self, name):
+            return lambda batch, **options: (name.startswith("encode") and met.update(batch), getattr(library, name)(batch, **options))[1]
+
+    encoder.tokenizer = Counting()
+    rng = random.Random(6)
+    spaces = [" ", " ", " ", "  ", "\n", "\x85", "\xa0 ", "\u2003 ", "\u3000\t", "\u200b "]
+    for _ in range(12):
+        text = " the" + "".join(rng.choice(spaces) + (rng.choice(["été", "of", "“so”"]) if rng.random() < 0.5 else prose(rng, 2)) for _ in range(300)) + " the end"
+        [(ids, decoded)] = encoder.encode(bpe.chunks(pa.array([text])))
+        assert ids == ",".join(map(str, library.encode(text, add_special_tokens=False).ids))
+        assert decoded == text
+    assert len(met) > 3 * 400
+    assert [met[u] for u in (" the", " of", " été", " “so”", " end")] == [1] * 5
+
+
 def test_simhash_groups(spark):
     rng = random.Random(5)
     base = [prose(rng, 60) for _ in range(12)]
